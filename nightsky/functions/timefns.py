@@ -45,13 +45,31 @@ def instant_to_utc_wall(ts: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_NTZ_EPOCH))
 
 
+# An explicit UTC offset at the end of an ISO instant: ``Z``, ``+hh:mm``, ``-hhmm`` or ``-hh``.
+OFFSET_SUFFIX = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+
+
+def is_instant_text(col: Column) -> Column:
+    """Text naming an instant with an explicit offset (NULL for NULL input)."""
+    return col.try_cast("timestamp").isNotNull() & F.trim(col).rlike(OFFSET_SUFFIX)
+
+
 def parse_instant_text(col: Column, what: str = "date") -> Column:
-    """ISO text with an offset (``Z``, ``-03:00``) read as an instant; bad text fails the job."""
+    """ISO text with an offset (``Z``, ``-03:00``) read as an instant; bad text fails the job.
+
+    Text without an offset would be read in the session time zone, so it is
+    rejected like any other unreadable value.
+    """
     parsed = col.try_cast("timestamp")
-    ok = col.isNull() | parsed.isNotNull()
+    ok = col.isNull() | is_instant_text(col)
     return fail_unless(ok, F.concat(F.lit(f"unreadable {what}: "), col), parsed)
 
 
+def is_utc_text(col: Column) -> Column:
+    """Text a zoneless wall time can be read from."""
+    return col.try_cast("timestamp_ntz").isNotNull()
+
+
 def offset_text_to_local(col: Column, settings: Settings = DEFAULTS) -> Column:
     """Offset-bearing instant text -> local wall time, honouring the offset."""
     utc_wall = instant_to_utc_wall(parse_instant_text(col))
