@@ -26,7 +26,9 @@ KEYS = ["forecast_window_hour", "location_name"]
 MART_KEY = ["planet_id", "location_name", "observation_time"]
 
 
-def weather_lookup(hourly: DataFrame, floor_to_bucket: bool = False, settings: Settings = DEFAULTS) -> DataFrame:
+def weather_lookup(
+    hourly: DataFrame, floor_to_bucket: bool = False, settings: Settings = DEFAULTS, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Hourly forecasts keyed by the bucket they join.
 
     By default the key is the forecast hour itself, so only forecasts on a
@@ -38,7 +40,7 @@ def weather_lookup(hourly: DataFrame, floor_to_bucket: bool = False, settings: S
     key = timefns.bucket_hours(hour, settings.bucket_hours) if floor_to_bucket else hour
     return hourly.select(
         key.alias("forecast_window_hour"), "location_name", "cloud_coverage", "visibility_meters",
-        "temperature", "humidity",
+        "temperature", "humidity", *[c for c in carry if c in hourly.columns],
     )
 
 
@@ -78,7 +80,7 @@ def join_windows(
         staging.body_rows(bucketed, settings.sun, {"altitude": "sun_altitude"})
         .join(moon.select(*KEYS), KEYS, "left")
     )
-    weather = weather_lookup(hourly, floor_weather, settings)
+    weather = weather_lookup(hourly, floor_weather, settings, carry)
     return (
         bucketed.join(weather, KEYS, "inner")
         .join(moon, KEYS, "left")
