@@ -1,0 +1,47 @@
+"""Compare a Spark result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+
+import duckdb
+
+EXACT = __import__("os").environ.get("ORACLE_EXACT") == "1"
+TABLES = ("forecast", "celestial_bodies", "landed_records", "sync_jobs")
+
+
+def duckdb_rows(tables_dir: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return v if EXACT else round(v, 4)
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        return v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def spark_rows(df):
+    return df.columns, [tuple(r) for r in df.collect()]
+
+
+def differences(spark_df, tables_dir: str, sql: str, drop=()):
+    """Rows only on one side, as (spark_only, duckdb_only) Counters; empty when equal as multisets."""
+    s_cols, s_rows = spark_rows(spark_df.drop(*drop))
+    d_cols, d_rows = duckdb_rows(tables_dir, sql)
+    keep = [d_cols.index(c) for c in s_cols]
+    s = Counter(tuple(_norm(v) for v in r) for r in s_rows)
+    d = Counter(tuple(_norm(r[i]) for i in keep) for r in d_rows)
+    return s - d, d - s

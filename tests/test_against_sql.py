@@ -1,0 +1,36 @@
+"""Each query equals its plain-SQL statement of the same rule, run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from nightsky.operators import mart_sql
+from nightsky.plans import jobs
+from tests.oracle import differences
+
+CASES = [
+    ("stage_weather", jobs.stage_weather, mart_sql.STAGE_WEATHER, ("loaded_at",)),
+    ("stage_positions", jobs.stage_positions, mart_sql.STAGE_POSITIONS, ("loaded_at",)),
+    ("hourly_weather", jobs.hourly_weather, mart_sql.HOURLY_WEATHER, ()),
+    ("positions_with_moon", jobs.positions_with_moon, mart_sql.POSITIONS_WITH_MOON, ()),
+    ("observation_windows", jobs.observation_windows, mart_sql.OBSERVATION_WINDOWS, ()),
+    ("observation_windows_any_offset", jobs.observation_windows_any_offset, mart_sql.OBSERVATION_WINDOWS_ANY_OFFSET, ()),
+    ("high_score_windows", jobs.high_score_windows, mart_sql.HIGH_SCORE_WINDOWS, ()),
+    ("high_score_count", jobs.high_score_count, mart_sql.HIGH_SCORE_COUNT, ()),
+    ("mart_duplicate_keys", jobs.mart_duplicate_keys, mart_sql.MART_DUPLICATE_KEYS, ()),
+    ("weather_outlook", jobs.weather_outlook, mart_sql.WEATHER_OUTLOOK, ()),
+    ("latest_forecasts", jobs.latest_forecasts, mart_sql.LATEST_FORECASTS, ("loaded_at",)),
+    ("latest_positions", jobs.latest_positions, mart_sql.LATEST_POSITIONS, ("loaded_at",)),
+    ("site_name_mapping", jobs.site_name_mapping, mart_sql.SITE_NAME_MAPPING, ()),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql,drop", CASES, ids=[c[0] for c in CASES])
+def test_query_matches_sql(spark, data_root, folder, name, job, sql, drop):
+    tables = os.path.join(data_root, folder)
+    df = job(spark, tables)
+    spark_only, sql_only = differences(df, tables, sql, drop=[c for c in drop if c in df.columns])
+    assert not spark_only and not sql_only, (name, list(spark_only.items())[:5], list(sql_only.items())[:5])
