@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightsky.config import DEFAULTS
 from nightsky.operators import feeds, mart, quality, reports, sky, staging
+from nightsky.plans import publish, workspace
 from nightsky.sources import landing
 from nightsky.sources.raw import RawTables
 
@@ -341,3 +342,25 @@ def landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per landing file against what its succeeded jobs emitted."""
     raw = _raw(spark, tables_dir)
     return landing.landing_reconciliation(raw.landed_records(), raw.sync_jobs())
+
+
+# Publishing runs.  Each writes into a new folder under the session's shared
+# checkpoint folder; the raw tables in ``tables_dir`` are only read.
+
+
+def rebuild_mart(spark: SparkSession, tables_dir: str, checks: bool = True) -> DataFrame:
+    """Rebuild and publish the observation table from the raw tables, then run the assertions."""
+    published = workspace.run_dir(spark, "observation_windows")
+    return publish.rebuild_mart(spark, tables_dir, published, checks=checks)
+
+
+def full_refresh_run(
+    spark: SparkSession, tables_dir: str, extract: bool = True, transform: bool = True, tests: bool = True
+) -> DataFrame:
+    """Load the landed lines into fresh raw tables, publish, check and count high scores."""
+    run = workspace.run_dir(spark, "full_refresh")
+    raw_dir = f"{run}/raw" if extract else tables_dir
+    return publish.full_refresh_run(
+        spark, _raw(spark, tables_dir).path("landed_records"), raw_dir, f"{run}/observation_windows",
+        extract=extract, transform=transform, tests=tests,
+    )

@@ -89,3 +89,10 @@ MART_COLUMNS = (
     "cloud_coverage", "visibility_meters", "temperature", "humidity", "current_moon_phase",
     "current_moon_phase_name", "sun_altitude", "observation_score", "visibility_category",
 )
+
+_MART_TYPES = {
+    "observation_time": T.TimestampNTZType(), "location_name": S, "planet_id": S, "constellation_name": S,
+    "cloud_coverage": T.IntegerType(), "current_moon_phase_name": S, "visibility_category": S,
+}
+# The published observation table; every other column is a 32-bit float.
+MART_SCHEMA = T.StructType([T.StructField(c, _MART_TYPES.get(c, T.FloatType()), True) for c in MART_COLUMNS])
