@@ -55,12 +55,23 @@ def with_score(df: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def first_per_bucket(df: DataFrame, key: list[str], time_col: str, cols: list[str]) -> DataFrame:
+    """One row per ``key``: the values of the earliest ``time_col`` (ties broken by the values).
+
+    A hash aggregate of ``min(struct(...))``, combined map-side, so a bucket
+    with many readings never reaches one task whole.
+    """
+    packed = F.min(F.struct(F.col(time_col), *[F.col(c) for c in cols])).alias("_first")
+    return df.groupBy(*key).agg(packed).select(*key, *[F.col(f"_first.{c}").alias(c) for c in cols])
+
+
 def join_windows(
     positions: DataFrame,
     hourly: DataFrame,
     settings: Settings = DEFAULTS,
     floor_weather: bool = False,
     carry: tuple[str, ...] = (),
+    one_per_bucket: bool = False,
 ) -> DataFrame:
     """Unscored windows: staged positions x weather x Moon x Sun on (bucket, site).
 
@@ -70,17 +81,33 @@ def join_windows(
     Sun lookup is taken from the Moon-joined rows, so a bucket with ``m`` Moon
     rows sees each Sun row ``max(m, 1)`` times.  The join order changes no
     result, because every join is on the same key of the positions.
+
+    ``one_per_bucket`` keeps one lookup row per (bucket, site) instead: the
+    earliest Moon and Sun readings of the bucket and the earliest forecast of
+    the hour, so each position gives at most one row even when readings come
+    more often than the bucket width.
     """
     bucketed = staging.with_bucket(positions, settings)
-    moon = staging.body_rows(
-        bucketed, settings.moon,
-        {"moon_phase_fraction": "current_moon_phase", "moon_phase_name": "current_moon_phase_name"},
-    )
-    sun = (
-        staging.body_rows(bucketed, settings.sun, {"altitude": "sun_altitude"})
-        .join(moon.select(*KEYS), KEYS, "left")
-    )
+    moon_cols = {"moon_phase_fraction": "current_moon_phase", "moon_phase_name": "current_moon_phase_name"}
+    sun_cols = {"altitude": "sun_altitude"}
     weather = weather_lookup(hourly, floor_weather, settings, carry)
+    if one_per_bucket:
+        def first(body: str, cols: dict[str, str]) -> DataFrame:
+            rows = bucketed.where(F.col("planet_id") == F.lit(body)).select(
+                *KEYS, "observation_timestamp", *[F.col(a).alias(b) for a, b in cols.items()]
+            )
+            return first_per_bucket(rows, KEYS, "observation_timestamp", list(cols.values()))
+
+        moon, sun = first(settings.moon, moon_cols), first(settings.sun, sun_cols)
+        issued = "forecast_timestamp" if "forecast_timestamp" in hourly.columns else "forecast_hour"
+        hour_rows = hourly.withColumn("_ts", F.col(issued))
+        weather = first_per_bucket(
+            weather_lookup(hour_rows, floor_weather, settings, ("_ts", *carry)), KEYS, "_ts",
+            [c for c in weather.columns if c not in KEYS],
+        )
+    else:
+        moon = staging.body_rows(bucketed, settings.moon, moon_cols)
+        sun = staging.body_rows(bucketed, settings.sun, sun_cols).join(moon.select(*KEYS), KEYS, "left")
     return (
         bucketed.join(weather, KEYS, "inner")
         .join(moon, KEYS, "left")
@@ -101,9 +128,10 @@ def build_windows(
     settings: Settings = DEFAULTS,
     floor_weather: bool = False,
     carry: tuple[str, ...] = (),
+    one_per_bucket: bool = False,
 ) -> DataFrame:
     """Scored observation table from staged positions and hourly weather."""
-    scored = with_score(join_windows(positions, hourly, settings, floor_weather, carry), settings)
+    scored = with_score(join_windows(positions, hourly, settings, floor_weather, carry, one_per_bucket), settings)
     return scored.select(*schemas.MART_COLUMNS, *carry)
 
 
@@ -183,8 +211,13 @@ def latest_positions(positions_raw: DataFrame, settings: Settings = DEFAULTS) ->
 def windows_from_current(
     current_weather: DataFrame, current_positions: DataFrame, settings: Settings = DEFAULTS, carry=()
 ) -> DataFrame:
-    """Observation table from one row per forecast key and one per position key."""
-    return build_windows(current_positions, staging.hourly_weather(current_weather, carry=carry), settings)
+    """Observation table from one row per forecast key and one per position key.
+
+    Lookups keep one row per bucket (see :func:`join_windows`), so the result
+    has one row per (planet_id, location_name, observation_time).
+    """
+    hourly = staging.hourly_weather(current_weather, carry=("forecast_timestamp", *carry))
+    return build_windows(current_positions, hourly, settings, carry=carry, one_per_bucket=True)
 
 
 def observation_windows_latest(

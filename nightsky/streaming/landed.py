@@ -174,8 +174,10 @@ def windows_with_arrival(current_weather: DataFrame, current_positions: DataFram
     one row per bucket and never multiply windows.
     """
     weather = current_weather.withColumnRenamed("extracted_at", "forecast_extracted_at")
-    hourly = staging.hourly_weather(weather, carry=("forecast_extracted_at",))
-    windows = mart.build_windows(current_positions, hourly, settings, carry=("extracted_at", "forecast_extracted_at"))
+    hourly = staging.hourly_weather(weather, carry=("forecast_timestamp", "forecast_extracted_at"))
+    windows = mart.build_windows(
+        current_positions, hourly, settings, carry=("extracted_at", "forecast_extracted_at"), one_per_bucket=True
+    )
     bodies = (
         staging.with_bucket(current_positions, settings)
         .where(F.col("planet_id").isin(settings.moon, settings.sun))
