@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,12 +94,18 @@ def rebuild_mart(
     stays published either way.
     """
     weather, positions = _staged_layers(RawTables(spark, raw_dir), settings, loaded_at)
-    windows = mart.order_windows(mart.build_windows(positions, staging.hourly_weather(weather), settings))
-    published = publish_table(windows, published_dir)
-    if checks:
-        failed = failed_assertions(weather, positions, published)
-        if failed:
-            raise DataQualityError(failed)
+    # The staged positions feed the table four times (positions, Moon, Sun, Moon keys) and the checks once;
+    # caching them for this run parses the raw batches once instead of five times.
+    positions = positions.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        windows = mart.order_windows(mart.build_windows(positions, staging.hourly_weather(weather), settings))
+        published = publish_table(windows, published_dir)
+        if checks:
+            failed = failed_assertions(weather, positions, published)
+            if failed:
+                raise DataQualityError(failed)
+    finally:
+        positions.unpersist()
     return published
 
 
