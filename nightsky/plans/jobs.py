@@ -224,6 +224,11 @@ def unmatched_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.unmatched_positions(_staged_positions(spark, tables_dir), _hourly(spark, tables_dir))
 
 
+def moon_interference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good windows of other bodies while a bright Moon is up in the same bucket."""
+    return reports.moon_interference(_windows(spark, tables_dir))
+
+
 # Sky calendars.
 
 
@@ -299,6 +304,11 @@ def revision_category_changes(spark: SparkSession, tables_dir: str) -> DataFrame
     return feeds.revision_category_changes(raw.forecast(), raw.celestial_bodies())
 
 
+def forecast_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far earlier forecast issues miss the latest issue, by lead time."""
+    return feeds.forecast_skill(_raw(spark, tables_dir).forecast())
+
+
 def raw_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw values that would make staging fail."""
     raw = _raw(spark, tables_dir)

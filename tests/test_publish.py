@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,3 +98,19 @@ def test_merge_keeps_newest_and_current_on_ties(spark, tmp_path):
     before = bag(current)
     merged_twice = publish.upsert_current_forecasts(spark, table, second)
     assert bag(merged_twice) == before
+
+
+def test_forecast_skill_compares_issues_with_the_latest(spark):
+    from nightsky.operators import feeds
+
+    def at(hours):
+        return datetime(2024, 1, 16, 3, 0, tzinfo=timezone.utc) - timedelta(hours=hours)
+
+    raw = forecast_df(spark, [
+        forecast_row("2024-01-16 03:00:00", cloud=10, extracted_at=at(30)),
+        forecast_row("2024-01-16 03:00:00", cloud=40, extracted_at=at(5)),
+        forecast_row("2024-01-16 03:00:00", cloud=50, extracted_at=at(1)),
+        forecast_row("2024-01-16 06:00:00", cloud=70, extracted_at=at(1)),
+    ])
+    got = {r["lead_hours_from"]: (r["issues"], r["mean_abs_cloud_change"]) for r in feeds.forecast_skill(raw).collect()}
+    assert got == {24: (1, 40.0), 0: (1, 10.0)}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
@@ -99,3 +99,32 @@ def test_site_ranking_orders_by_mean_score(spark, tables):
     means = [r["mean_score"] for r in got]
     assert means == sorted(means, key=lambda m: (m is None, -(m or 0.0)))
     assert got[0]["site_rank"] == 1
+
+
+def test_moon_interference_brute_force(spark, tables):
+    rows = _rows(spark, tables)
+
+    def bucket(t):
+        return t.replace(hour=t.hour - t.hour % 3, minute=0, second=0, microsecond=0)
+
+    moon_alt = {}
+    for r in rows:
+        if r["planet_id"] == "moon" and r["altitude"] is not None and r["location_name"] is not None:
+            key = (r["location_name"], bucket(r["observation_time"]))
+            moon_alt[key] = max(moon_alt.get(key, r["altitude"]), r["altitude"])
+    want = Counter()
+    for r in rows:
+        if r["planet_id"] in ("moon", "sun") or r["planet_id"] is None:
+            continue
+        if r["observation_score"] is None or r["observation_score"] <= 50:
+            continue
+        if r["current_moon_phase"] is None or r["current_moon_phase"] <= 0.5:
+            continue
+        alt = moon_alt.get((r["location_name"], bucket(r["observation_time"])))
+        if alt is not None and alt > 0:
+            want[(r["observation_time"], r["location_name"], r["planet_id"])] += 1
+    got = Counter(
+        (r["observation_time"], r["location_name"], r["planet_id"])
+        for r in jobs.moon_interference(spark, tables).collect()
+    )
+    assert got == want
