@@ -118,10 +118,14 @@ def load_landed(
     go to ``quarantine_dir`` (``<raw_dir>/quarantine`` by default).  Returns
     both raw tables as read back.
     """
-    landed = scan_landed(spark, landed_src)
-    forecast = publish_table(landing.ingest_forecast(landed), table_path(raw_dir, "forecast"))
-    positions = publish_table(landing.ingest_positions(landed), table_path(raw_dir, "celestial_bodies"))
-    publish_table(landing.landing_quarantine(landed), quarantine_dir or table_path(raw_dir, "quarantine"))
+    # Each line is parsed once; the classified lines feed three writes, so they are cached for this load.
+    classified = landing.classify(scan_landed(spark, landed_src)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        forecast = publish_table(landing.forecast_rows(classified), table_path(raw_dir, "forecast"))
+        positions = publish_table(landing.position_rows(classified), table_path(raw_dir, "celestial_bodies"))
+        publish_table(landing.quarantine_rows(classified), quarantine_dir or table_path(raw_dir, "quarantine"))
+    finally:
+        classified.unpersist()
     return forecast, positions
 
 

@@ -23,6 +23,7 @@ dates it touches.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,16 +79,28 @@ def raw_paths(raw_dir: str) -> dict[str, str]:
 def load_batch(batch: DataFrame, batch_id: int, raw_dir: str) -> tuple[DataFrame, DataFrame]:
     """Append one micro-batch of landed lines to the raw tables and its bad lines to the quarantine.
 
-    Returns the batch's loadable forecast and position rows.
+    Returns the batch's loadable forecast and position rows as written (read back from its partitions).
     """
     paths = raw_paths(raw_dir)
-    classified = landing.classify(batch)
-    forecast = landing.forecast_rows(classified)
-    positions = landing.position_rows(classified)
-    _write_batch(forecast, paths["forecast"], batch_id)
-    _write_batch(positions, paths["celestial_bodies"], batch_id)
-    _write_batch(landing.quarantine_rows(classified), paths["quarantine"], batch_id)
-    return forecast, positions
+    # Parsed once and cached for the three writes; lost blocks are recomputed from the batch's files.
+    classified = landing.classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        forecast, positions = landing.forecast_rows(classified), landing.position_rows(classified)
+        _write_batch(forecast, paths["forecast"], batch_id)
+        _write_batch(positions, paths["celestial_bodies"], batch_id)
+        _write_batch(landing.quarantine_rows(classified), paths["quarantine"], batch_id)
+    finally:
+        classified.unpersist()
+    return _batch_rows(paths["forecast"], batch_id, forecast), _batch_rows(paths["celestial_bodies"], batch_id, positions)
+
+
+def _batch_rows(dest: str, batch_id: int, written: DataFrame) -> DataFrame:
+    """The rows one batch wrote to ``dest``, read back from its partition (no second parse)."""
+    session = written.sparkSession
+    table = publish.read_published(session, dest)
+    if table is None:
+        return session.createDataFrame([], written.schema)
+    return table.where(F.col(BATCH_COLUMN) == F.lit(batch_id)).select(*written.columns)
 
 
 def load_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
