@@ -249,6 +249,16 @@ def merge_newest(current: DataFrame | None, batch: DataFrame, key: list[str], or
     return kept.select(*[F.col(c) for c in key], *[F.col(f"_row.{c}").alias(c) for c in [order_col, *rest]]).select(*cols)
 
 
+def touched_days(df: DataFrame, date_col: str) -> list:
+    """The distinct calendar days in ``df``: at most one value per day the data spans, so it is collected."""
+    return sorted(r[0] for r in df.select(date_col).where(F.col(date_col).isNotNull()).distinct().collect())
+
+
+def on_days(table: DataFrame, date_col: str, days: list) -> DataFrame:
+    """Rows of a table partitioned by ``date_col`` on the given days; a literal list prunes partitions at planning."""
+    return table.where(F.col(date_col).isin(days)) if days else table.where(F.lit(False))
+
+
 def upsert_current(
     spark: SparkSession, table_dir: str, batch: DataFrame, key: list[str], date_of: str, date_col: str
 ) -> DataFrame:
@@ -257,27 +267,27 @@ def upsert_current(
     Only the partitions of dates present in the batch are read, merged and
     rewritten; the merged rows are checkpointed to the shared folder first, so
     the rewrite no longer depends on the files it replaces.  Returns the whole
-    table, without the partition column.
+    table as read back, with its partition column.
     """
     workspace.shared_dir(spark)
     batch = batch.dropna(how="any", subset=key).withColumn(date_col, F.to_date(date_of))
     existing = read_published(spark, table_dir)
     current = None
     if existing is not None:
-        dates = batch.select(date_col).distinct()
-        current = existing.join(dates, date_col, "left_semi").select(*batch.columns)
+        current = on_days(existing, date_col, touched_days(batch, date_col)).select(*batch.columns)
     merged = merge_newest(current, batch, key).checkpoint(eager=True)
-    publish_table(merged, table_dir, partition_by=date_col, only_touched=existing is not None)
-    return spark.read.parquet(table_dir).drop(date_col)
+    return publish_table(merged, table_dir, partition_by=date_col, only_touched=existing is not None)
 
 
 def upsert_current_forecasts(spark: SparkSession, table_dir: str, forecast_batch: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge a batch of raw forecast rows into the current-forecast table: newer issues replace older."""
     staged = mart.staged_weather_issues(forecast_batch, settings)
-    return upsert_current(spark, table_dir, staged, mart.WEATHER_KEY, "forecast_timestamp", "forecast_date")
+    table = upsert_current(spark, table_dir, staged, mart.WEATHER_KEY, "forecast_timestamp", "forecast_date")
+    return table.drop("forecast_date")
 
 
 def upsert_current_positions(spark: SparkSession, table_dir: str, positions_batch: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge a batch of raw celestial_bodies rows into the current-position table: newer fetches replace older."""
     staged = mart.staged_position_fetches(positions_batch, settings)
-    return upsert_current(spark, table_dir, staged, mart.POSITION_KEY, "observation_timestamp", "observation_date")
+    table = upsert_current(spark, table_dir, staged, mart.POSITION_KEY, "observation_timestamp", "observation_date")
+    return table.drop("observation_date")

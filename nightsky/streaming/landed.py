@@ -36,6 +36,10 @@ from nightsky.sources import landing
 from nightsky.sources.raw import scan_celestial, scan_forecast, table_path
 
 BATCH_COLUMN = "load_batch"
+CURRENT_FORECAST_SCHEMA = (
+    "forecast_timestamp timestamp_ntz, location_name string, temperature float, humidity float, pressure float, "
+    "cloud_coverage int, visibility_meters float, extracted_at timestamp"
+)
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -159,7 +163,10 @@ def stream_latest_forecasts(
         publish.upsert_current_forecasts(batch.sparkSession, table_dir, rows, settings)
 
     _run(landed_stream(spark, landing_dir, max_files_per_trigger), merge, checkpoint_dir)
-    return spark.read.parquet(table_dir).select(*mart.LATEST_FORECAST_COLUMNS)
+    table = publish.read_published(spark, table_dir)
+    if table is None:
+        return spark.createDataFrame([], CURRENT_FORECAST_SCHEMA)
+    return table.select(*mart.LATEST_FORECAST_COLUMNS)
 
 
 def refresh_new_arrivals(
@@ -204,10 +211,6 @@ def windows_with_arrival(current_weather: DataFrame, current_positions: DataFram
     )
 
 
-def _dates_of(df: DataFrame, ts: str) -> DataFrame:
-    return df.select(F.to_date(ts).alias("observation_date")).where(F.col("observation_date").isNotNull())
-
-
 def stream_high_score_alerts(
     spark: SparkSession, landing_dir: str, work_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, settings: Settings = DEFAULTS,
@@ -236,17 +239,13 @@ def stream_high_score_alerts(
         current_positions = publish.upsert_current(
             session, positions_dir, staged_positions, mart.POSITION_KEY, "observation_timestamp", "observation_date"
         )
-        touched = (
-            _dates_of(staged_weather, "forecast_timestamp")
-            .unionByName(_dates_of(staged_positions, "observation_timestamp"))
-            .distinct()
-        )
-        weather_on = current_weather.join(
-            touched, F.to_date(current_weather["forecast_timestamp"]) == touched["observation_date"], "left_semi"
-        )
-        positions_on = current_positions.join(
-            touched, F.to_date(current_positions["observation_timestamp"]) == touched["observation_date"], "left_semi"
+        days = sorted(
+            set(publish.touched_days(staged_weather.select(F.to_date("forecast_timestamp").alias("d")), "d"))
+            | set(publish.touched_days(staged_positions.select(F.to_date("observation_timestamp").alias("d")), "d"))
         )
+        # Read the merged current tables on the touched days only: a literal day list prunes their partitions.
+        weather_on = publish.on_days(current_weather, "forecast_date", days).drop("forecast_date")
+        positions_on = publish.on_days(current_positions, "observation_date", days).drop("observation_date")
         rebuilt = windows_with_arrival(weather_on, positions_on, settings).withColumn(
             "observation_date", F.to_date("observation_time")
         )
