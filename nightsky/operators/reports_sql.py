@@ -1,0 +1,63 @@
+"""Reference SQL (DuckDB dialect) for dashboards and nightly summaries.
+
+Each statement restates one report of :mod:`nightsky.operators.reports` over
+the observation table of :mod:`nightsky.operators.mart_sql`, for the tests to
+compare with the DataFrame code.
+"""
+
+from __future__ import annotations
+
+from nightsky.operators.mart_sql import WINDOWS_WITH
+
+RANK_TARGETS = f"""{WINDOWS_WITH},
+ranked AS (
+    SELECT location_name, date_trunc('hour', observation_time) AS observation_hour, planet_id, observation_time,
+           observation_score, visibility_category,
+           row_number() OVER (
+               PARTITION BY location_name, date_trunc('hour', observation_time)
+               ORDER BY observation_score DESC NULLS LAST, planet_id ASC NULLS LAST, observation_time ASC NULLS LAST
+           ) AS rank
+    FROM windows
+)
+SELECT location_name, observation_hour, rank, planet_id, observation_time, observation_score, visibility_category
+FROM ranked WHERE rank <= 3"""
+
+BEST_WINDOW_PER_NIGHT = f"""{WINDOWS_WITH},
+rows AS (
+    SELECT *, CAST(observation_time - INTERVAL 12 HOUR AS DATE) AS night_date
+    FROM windows
+    WHERE location_name IS NOT NULL AND planet_id IS NOT NULL AND observation_time IS NOT NULL
+      AND observation_score IS NOT NULL
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY location_name, planet_id, night_date
+                                 ORDER BY observation_score DESC, observation_time ASC) AS rn,
+              count(*) OVER (PARTITION BY location_name, planet_id, night_date) AS windows
+    FROM rows
+)
+SELECT location_name, planet_id, night_date, observation_time, observation_score, visibility_category, windows
+FROM ranked WHERE rn = 1"""
+
+NIGHTLY_SITE_SUMMARY = f"""{WINDOWS_WITH}
+SELECT location_name, CAST(observation_time - INTERVAL 12 HOUR AS DATE) AS night_date,
+       count(*) AS windows,
+       count(*) FILTER (WHERE visibility_category = 'Excelente') AS excelente,
+       count(*) FILTER (WHERE visibility_category = 'Bueno') AS bueno,
+       count(*) FILTER (WHERE visibility_category = 'Pobre') AS pobre,
+       count(*) FILTER (WHERE visibility_category = 'No Recomendado') AS no_recomendado,
+       max(observation_score) AS max_score,
+       coalesce(list_sort(list_distinct(list(planet_id) FILTER (WHERE visibility_category = 'Excelente'
+                                                              AND planet_id IS NOT NULL))), []) AS excellent_bodies
+FROM windows
+WHERE location_name IS NOT NULL AND observation_time IS NOT NULL
+GROUP BY ALL"""
+
+SITE_RANKING = f"""{WINDOWS_WITH},
+per_site AS (
+    SELECT location_name, count(*) AS windows, avg(observation_score) AS mean_score,
+           count(*) FILTER (WHERE visibility_category = 'Excelente') / count(*) AS excellent_share
+    FROM windows WHERE location_name IS NOT NULL GROUP BY location_name
+)
+SELECT location_name, windows, mean_score, excellent_share,
+       CAST(rank() OVER (ORDER BY mean_score DESC NULLS LAST) AS INTEGER) AS site_rank
+FROM per_site"""

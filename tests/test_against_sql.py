@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from nightsky.operators import mart_sql
+from nightsky.operators import mart_sql, reports_sql
 from nightsky.plans import jobs
 from tests.oracle import differences
 
@@ -24,6 +24,10 @@ CASES = [
     ("latest_forecasts", jobs.latest_forecasts, mart_sql.LATEST_FORECASTS, ("loaded_at",)),
     ("latest_positions", jobs.latest_positions, mart_sql.LATEST_POSITIONS, ("loaded_at",)),
     ("site_name_mapping", jobs.site_name_mapping, mart_sql.SITE_NAME_MAPPING, ()),
+    ("rank_targets", jobs.rank_targets, reports_sql.RANK_TARGETS, ()),
+    ("best_window_per_night", jobs.best_window_per_night, reports_sql.BEST_WINDOW_PER_NIGHT, ()),
+    ("nightly_site_summary", jobs.nightly_site_summary, reports_sql.NIGHTLY_SITE_SUMMARY, ()),
+    ("site_ranking", jobs.site_ranking, reports_sql.SITE_RANKING, ()),
 ]
 
 
