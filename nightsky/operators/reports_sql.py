@@ -61,3 +61,35 @@ per_site AS (
 SELECT location_name, windows, mean_score, excellent_share,
        CAST(rank() OVER (ORDER BY mean_score DESC NULLS LAST) AS INTEGER) AS site_rank
 FROM per_site"""
+
+NIGHT_ASSUMED_WINDOWS = f"""{WINDOWS_WITH}
+SELECT location_name, CAST(observation_time AS DATE) AS local_date, count(*) AS windows,
+       count(*) FILTER (WHERE sun_altitude IS NULL) AS no_sun_rows,
+       count(*) FILTER (WHERE sun_altitude IS NULL AND observation_score > 0) AS no_sun_scored
+FROM windows
+WHERE location_name IS NOT NULL AND observation_time IS NOT NULL
+GROUP BY ALL
+HAVING count(*) FILTER (WHERE sun_altitude IS NULL) > 0"""
+
+GATE_SUMMARY = f"""{WINDOWS_WITH},
+gated AS (
+    SELECT *, CASE WHEN altitude < 10 THEN 'altitude'
+                   WHEN cloud_coverage > 80 THEN 'cloud'
+                   WHEN planet_id <> 'sun' AND sun_altitude > -12 THEN 'daylight' END AS gate
+    FROM windows
+)
+SELECT location_name, CAST(observation_time AS DATE) AS local_date, count(*) AS windows,
+       count(*) FILTER (WHERE gate = 'altitude') AS altitude_gated,
+       count(*) FILTER (WHERE gate = 'cloud') AS cloud_gated,
+       count(*) FILTER (WHERE gate = 'daylight') AS daylight_gated,
+       count(*) FILTER (WHERE gate IS NULL AND observation_score IS NULL) AS null_scores,
+       count(*) FILTER (WHERE gate IS NULL AND observation_score IS NOT NULL) AS scored
+FROM gated
+WHERE location_name IS NOT NULL AND observation_time IS NOT NULL
+GROUP BY ALL"""
+
+UNKNOWN_CATEGORIES = f"""{WINDOWS_WITH}
+SELECT visibility_category, count(*) AS rows
+FROM windows
+WHERE visibility_category NOT IN ('Excelente', 'Bueno', 'Pobre', 'No Recomendado')
+GROUP BY visibility_category"""

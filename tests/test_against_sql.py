@@ -28,6 +28,9 @@ CASES = [
     ("best_window_per_night", jobs.best_window_per_night, reports_sql.BEST_WINDOW_PER_NIGHT, ()),
     ("nightly_site_summary", jobs.nightly_site_summary, reports_sql.NIGHTLY_SITE_SUMMARY, ()),
     ("site_ranking", jobs.site_ranking, reports_sql.SITE_RANKING, ()),
+    ("night_assumed_windows", jobs.night_assumed_windows, reports_sql.NIGHT_ASSUMED_WINDOWS, ()),
+    ("gate_summary", jobs.gate_summary, reports_sql.GATE_SUMMARY, ()),
+    ("unknown_categories", jobs.unknown_categories, reports_sql.UNKNOWN_CATEGORIES, ()),
 ]
 
 
