@@ -93,3 +93,21 @@ SELECT visibility_category, count(*) AS rows
 FROM windows
 WHERE visibility_category NOT IN ('Excelente', 'Bueno', 'Pobre', 'No Recomendado')
 GROUP BY visibility_category"""
+
+SKY_TRAJECTORY = f"""{WINDOWS_WITH}
+SELECT DISTINCT location_name, planet_id, observation_time, azimuth, altitude, altitude > 0 AS above_horizon
+FROM windows"""
+
+_BUCKET = "date_trunc('day', observation_time) + to_hours(CAST(hour(observation_time) - hour(observation_time) % 3 AS BIGINT))"
+
+MOON_INTERFERENCE = f"""{WINDOWS_WITH},
+moon_up AS (
+    SELECT location_name, {_BUCKET} AS bucket, max(altitude) AS moon_altitude
+    FROM windows WHERE planet_id = 'moon' GROUP BY ALL
+)
+SELECT w.observation_time, w.location_name, w.planet_id, w.observation_score, w.visibility_category,
+       w.current_moon_phase, w.current_moon_phase_name, m.moon_altitude
+FROM (SELECT *, {_BUCKET} AS bucket FROM windows) w
+JOIN moon_up m ON w.location_name = m.location_name AND w.bucket = m.bucket
+WHERE w.planet_id NOT IN ('moon', 'sun') AND w.observation_score > 50 AND w.current_moon_phase > 0.5
+  AND m.moon_altitude > 0"""

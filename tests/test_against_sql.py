@@ -31,6 +31,8 @@ CASES = [
     ("night_assumed_windows", jobs.night_assumed_windows, reports_sql.NIGHT_ASSUMED_WINDOWS, ()),
     ("gate_summary", jobs.gate_summary, reports_sql.GATE_SUMMARY, ()),
     ("unknown_categories", jobs.unknown_categories, reports_sql.UNKNOWN_CATEGORIES, ()),
+    ("sky_trajectory", jobs.sky_trajectory, reports_sql.SKY_TRAJECTORY, ()),
+    ("moon_interference", jobs.moon_interference, reports_sql.MOON_INTERFERENCE, ()),
 ]
 
 
