@@ -1,0 +1,26 @@
+"""Reference SQL (DuckDB dialect) for forecast-feed diagnostics, compared with :mod:`nightsky.operators.feeds`."""
+
+from __future__ import annotations
+
+from nightsky.operators.mart_sql import STAGED_WEATHER_CTE
+
+LATE_FORECASTS = f"""WITH {STAGED_WEATHER_CTE},
+timed AS (
+    SELECT *, CAST(dt_txt AS TIMESTAMP) AT TIME ZONE 'UTC' AS slot_start
+    FROM stg_weather WHERE location_name IS NOT NULL AND forecast_timestamp IS NOT NULL
+)
+SELECT location_name, CAST(forecast_timestamp AS DATE) AS local_date, count(*) AS forecast_rows,
+       count(*) FILTER (WHERE extracted_at >= slot_start) AS late_rows,
+       max((epoch_us(extracted_at) - epoch_us(slot_start)) / 3600000000.0)
+           FILTER (WHERE extracted_at >= slot_start) AS max_delay_hours
+FROM timed GROUP BY ALL"""
+
+FORECAST_COVERAGE = f"""WITH {STAGED_WEATHER_CTE},
+per_slot AS (
+    SELECT location_name, forecast_timestamp, count(*) AS rows, count(DISTINCT extracted_at) AS issues
+    FROM stg_weather WHERE location_name IS NOT NULL AND forecast_timestamp IS NOT NULL
+    GROUP BY ALL
+)
+SELECT location_name, CAST(forecast_timestamp AS DATE) AS local_date, count(*) AS slots,
+       sum(rows) AS forecast_rows, count(*) FILTER (WHERE issues > 1) AS reissued_slots
+FROM per_slot GROUP BY ALL"""

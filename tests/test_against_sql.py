@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from nightsky.operators import mart_sql, reports_sql
+from nightsky.operators import feeds_sql, mart_sql, reports_sql
 from nightsky.plans import jobs
 from tests.oracle import differences
 
@@ -33,6 +33,8 @@ CASES = [
     ("unknown_categories", jobs.unknown_categories, reports_sql.UNKNOWN_CATEGORIES, ()),
     ("sky_trajectory", jobs.sky_trajectory, reports_sql.SKY_TRAJECTORY, ()),
     ("moon_interference", jobs.moon_interference, reports_sql.MOON_INTERFERENCE, ()),
+    ("late_forecasts", jobs.late_forecasts, feeds_sql.LATE_FORECASTS, ()),
+    ("forecast_coverage", jobs.forecast_coverage, feeds_sql.FORECAST_COVERAGE, ()),
 ]
 
 
