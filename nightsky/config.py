@@ -1,6 +1,6 @@
 """Settings shared by every job.
 
-The defaults reproduce the published scoring rule.  They live in one frozen
+The defaults are the scoring rule as this library defines it.  They live in one frozen
 object so that a what-if run (another weight, gate or band) is a new
 ``Settings`` value rather than an edited constant.
 """
