@@ -30,6 +30,9 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
 _IS_BLANK = np.zeros(256, dtype=bool)
 _IS_BLANK[[9, 10, 11, 12, 13, 32]] = True
+#: For words made of letters only: ASCII letters and every byte of other characters.
+NOT_LETTER = np.ones(256, dtype=bool)
+NOT_LETTER[65:91] = NOT_LETTER[97:123] = NOT_LETTER[128:] = False
 _PLACE = mix(np.arange(1001, 1065, dtype=np.uint64)) | np.uint64(1)
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
@@ -54,13 +57,16 @@ class Words:
     stops: np.ndarray
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Hash the words of texts that lie end to end in ``data``, text ``i`` from ``offsets[i]`` on."""
+def hash_words(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = _IS_BLANK) -> Words:
+    """Hash the words of texts that lie end to end in ``data``, text ``i`` from ``offsets[i]`` on.
+
+    ``blank`` says for each byte value whether it separates words.
+    """
     n = len(data)
     if n == 0:
         none = np.zeros(0, dtype=np.int64)
         return Words(np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64), none, none)
-    word = ~_IS_BLANK[data]
+    word = ~blank[data]
     begins, ends = word.copy(), word.copy()
     begins[1:] &= ~word[:-1]
     ends[:-1] &= ~word[1:]
