@@ -28,7 +28,7 @@ PATTERNS = {
 NEAR_WORDS, NEAR_CHARS = 3, 60
 TERM = r"\p{L}{4,}+"
 #: A word needs this many different surroundings of the same value; copies of one text count once.
-MIN_SURROUNDINGS = 5
+MIN_SURROUNDINGS = 3
 GENERALISE_FROM, REMOVE_FROM = 0.85, 0.95
 _SPANS = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
 

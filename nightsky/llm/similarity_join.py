@@ -32,13 +32,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nightsky.llm import wordhash
+from nightsky.llm.columns import broadcast_if_small
 from nightsky.llm.components import checkpointed, connected_components
 
 SKETCH_BITS = 2048
 BLOCK_ROWS = 1000
 TASK_ROWS = 50_000
-#: A node table of at most this many rows (8 bytes each) is broadcast; a larger one is joined by shuffle.
-BROADCAST_ROWS = 4_000_000
 #: Cost of scanning one inverted-list entry, in subset signatures written.
 SCAN_COST = 4
 _CLASS_GROWTH = 1.5
@@ -160,9 +159,7 @@ def signed_sets(documents: DataFrame, text: str, keep: list[str], size: int, per
 
 def _whole_sets(documents: DataFrame, text: str, nodes: DataFrame, size: int) -> DataFrame:
     """The shingle set of each node, from one of its texts; ``nodes`` has ``_node`` and ``_text_key``."""
-    keys = nodes.select("_text_key")
-    if keys.count() <= BROADCAST_ROWS:
-        keys = F.broadcast(keys)
+    keys = broadcast_if_small(nodes.select("_text_key"))
     texts = documents.select(F.xxhash64(text).alias("_text_key"), F.col(text).alias("_text"))
     texts = texts.join(keys, "_text_key", "left_semi")
 
@@ -229,19 +226,8 @@ def _open_pairs(shared: DataFrame, nodes: DataFrame, classes: DataFrame, percent
     return rows.groupBy("_task").applyInPandas(lambda x: compare_blocks(x, percent), "a long, b long").distinct()
 
 
-def similarity_classes(
-    documents: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80
-) -> DataFrame:
-    """Each row's id, ``n_shingles`` and ``component_id``: the smallest id among the texts it is linked to.
-
-    Two texts are linked when the Jaccard similarity of their sets of ``shingle_words``-word shingles is at
-    least ``percent`` hundredths; classes are the connected components of all links.  A-Z are lower-cased.
-
-    A text shorter than a shingle is one shingle.  Null, empty and blank texts have no shingles and are
-    linked with nothing: their ``component_id`` is their own id.  Repeated rows are all returned, with the
-    same class.  A null id is never the smallest; a class of null ids only has a null ``component_id``.
-    Other columns are not read.
-    """
+def _classes(documents: DataFrame, id_column: str, text: str, shingle_words: int, percent: int) -> DataFrame:
+    """Per row: its id, ``_text_key``, ``n_shingles`` and ``_class``, which is null for texts without shingles."""
     signed = checkpointed(signed_sets(documents, text, [id_column], shingle_words, percent))
     nodes = signed.where("_node is not null").groupBy("_node").agg(
         F.min(F.struct("_text_key", "_size", "_signatures", "_sketch")).alias("_one")
@@ -263,9 +249,45 @@ def similarity_classes(
         classes = connected_components(links.union(more))
 
     label = classes.select(F.col("node").alias("_node"), F.col("component").alias("_class"))
-    rows = signed.select(F.col(id_column), F.col("_size").alias("n_shingles"), "_node")
-    rows = rows.join(label, "_node", "left").withColumn("_class", F.coalesce("_class", "_node"))
+    rows = signed.select(id_column, "_text_key", F.col("_size").alias("n_shingles"), "_node").join(label, "_node", "left")
+    return rows.withColumn("_class", F.coalesce("_class", "_node")).drop("_node")
+
+
+def similarity_classes(
+    documents: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80
+) -> DataFrame:
+    """Each row's id, ``n_shingles`` and ``component_id``: the smallest id among the texts it is linked to.
+
+    Two texts are linked when the Jaccard similarity of their sets of ``shingle_words``-word shingles is at
+    least ``percent`` hundredths; classes are the connected components of all links.  A-Z are lower-cased.
+
+    A text shorter than a shingle is one shingle.  Null, empty and blank texts have no shingles and are
+    linked with nothing: their ``component_id`` is their own id.  Repeated rows are all returned, with the
+    same class.  A null id is never the smallest; a class of null ids only has a null ``component_id``.
+    Other columns are not read.
+    """
+    rows = _classes(documents, id_column, text, shingle_words, percent)
     smallest = rows.where("_class is not null").groupBy("_class").agg(F.min(id_column).alias("component_id"))
     rows = rows.join(smallest, "_class", "left")
     own = F.when(F.col("_class").isNull(), F.col(id_column)).otherwise(F.col("component_id"))
     return rows.select(id_column, "n_shingles", own.alias("component_id"))
+
+
+def one_per_class(
+    documents: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80
+) -> DataFrame:
+    """The rows of ``documents``, all columns, without all but one document of each class of similar texts.
+
+    The one with the smallest id stays, a null id being the last choice; of repeated rows one stays.  Null,
+    empty and blank texts are in no class and all stay.
+    """
+    rows = _classes(documents, id_column, text, shingle_words, percent).where("_class is not null")
+    rows = checkpointed(rows.select("_class", F.struct(F.col(id_column).isNull().alias("last"), id_column, "_text_key").alias("_row")))
+    classes = rows.groupBy("_class").agg(F.min("_row").alias("_first"), F.count("*").alias("_rows")).where("_rows > 1")
+    members = rows.join(classes, "_class").select(F.xxhash64(f"_row.{id_column}", "_row._text_key").alias("_key"), (F.col("_row") == F.col("_first")).alias("_stays"))
+    members = checkpointed(members.groupBy("_key").agg(F.max("_stays").alias("_stays"), F.count("*").alias("_copies")).where("not _stays or _copies > 1"))
+    keyed = documents.withColumn("_key", F.xxhash64(F.col(id_column), F.xxhash64(text)))
+    kept = keyed.join(broadcast_if_small(members), "_key", "left").where("_stays is null or _stays")
+    single = kept.where("_copies is null")
+    repeated = kept.where("_copies is not null").dropDuplicates(["_key"])
+    return single.union(repeated).select(*documents.columns)
