@@ -84,8 +84,10 @@ def list_classes(size: int, percent: int) -> tuple[tuple[int, int, int], ...]:
 
 
 @cache
-def _block_edges(blocks: int) -> np.ndarray:
-    return np.array([(i << 64) // blocks for i in range(1, blocks)], dtype=np.uint64)
+def _blocks(number: int, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the blocks of a size class meet, and a code for each block."""
+    edges = np.array([(i << 64) // blocks for i in range(1, blocks)], dtype=np.uint64)
+    return edges, wordhash.mix(np.arange(blocks, dtype=np.uint64) + np.uint64((number + 1) << 32))
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -101,14 +103,13 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(values, out=sums[1:])
     for number, blocks, spare in list_classes(size, percent):
-        cuts = np.concatenate(([0], np.searchsorted(shingles, _block_edges(blocks)), [size]))
-        content = sums[cuts[1:]] - sums[cuts[:-1]]
-        name = np.arange(blocks, dtype=np.uint64) + np.uint64((number + 1) << 32)
-        filled = np.diff(cuts) > 0
-        if blocks - filled.sum() <= spare:
-            content, name = content[filled], name[filled]
-        found.append(content + wordhash.mix(name))
-    return np.unique(wordhash.mix(np.concatenate(found)))
+        edges, codes = _blocks(number, blocks)
+        cuts = np.zeros(blocks + 1, dtype=np.int64)
+        cuts[1:-1], cuts[-1] = np.searchsorted(shingles, edges), size
+        filled = cuts[1:] > cuts[:-1]
+        content = sums[cuts[1:]] - sums[cuts[:-1]] + codes
+        found.append(content[filled] if blocks - np.count_nonzero(filled) <= spare else content)
+    return wordhash.mix(np.concatenate(found))
 
 
 def sketch(shingles: np.ndarray) -> bytes:
@@ -229,19 +230,17 @@ def _open_pairs(shared: DataFrame, nodes: DataFrame, classes: DataFrame, percent
 def _classes(documents: DataFrame, id_column: str, text: str, shingle_words: int, percent: int) -> DataFrame:
     """Per row: its id, ``_text_key``, ``n_shingles`` and ``_class``, which is null for texts without shingles."""
     signed = checkpointed(signed_sets(documents, text, [id_column], shingle_words, percent))
-    nodes = signed.where("_node is not null").groupBy("_node").agg(
-        F.min(F.struct("_text_key", "_size", "_signatures", "_sketch")).alias("_one")
-    ).select("_node", "_one.*")
-    nodes = checkpointed(nodes)
-    entries = nodes.select("_node", F.explode("_signatures").alias("_signature"))
+    entries = signed.where("_node is not null").select("_node", F.explode("_signatures").alias("_signature"))
     lists = entries.groupBy("_signature").agg(F.min("_node").alias("_first"), F.max("_node").alias("_last"))
-    shared = checkpointed(entries.join(lists.where("_first < _last").select("_signature"), "_signature"))
+    lists = checkpointed(lists.where("_first < _last").select("_signature"))
+    shared = checkpointed(entries.join(broadcast_if_small(lists), "_signature").distinct())
 
-    weight = shared.groupBy("_node").agg(F.count("*").alias("_lists"))
+    weight = checkpointed(shared.groupBy("_node").agg(F.count("*").alias("_lists")))
     hubs = shared.join(weight, "_node").groupBy("_signature").agg(F.max(F.struct("_lists", "_node")).alias("_hub"))
     stars = shared.join(hubs, "_signature").where("_node != _hub._node").select(F.col("_hub._node").alias("a"), F.col("_node").alias("b"))
-    members = nodes.join(weight, "_node", "left_semi").select("_node", "_text_key")
-    sets = checkpointed(_whole_sets(documents, text, members, shingle_words))
+    nodes = signed.select("_node", "_text_key", "_size", "_sketch").join(broadcast_if_small(weight.select("_node")), "_node")
+    nodes = checkpointed(nodes.dropDuplicates(["_node"]))
+    sets = checkpointed(_whole_sets(documents, text, nodes, shingle_words))
     links = checkpointed(_similar(stars.distinct(), sets, percent))
     classes = checkpointed(connected_components(links))
     more = checkpointed(_similar(_open_pairs(shared, nodes, classes, percent), sets, percent))

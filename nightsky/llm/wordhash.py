@@ -95,7 +95,8 @@ def shingle_set(words: Words, all_runs: np.ndarray, text: int, size: int) -> np.
     """Sorted distinct shingles of one text; fewer words than ``size`` make one shingle, none make none."""
     first, last = words.first[text], words.first[text + 1]
     if last - first >= size:
-        return np.unique(all_runs[first : last - size + 1])
+        found = np.sort(all_runs[first : last - size + 1])
+        return found[np.append(True, found[1:] != found[:-1])]
     if last == first:
         return np.zeros(0, dtype=np.uint64)
     own = words.hashes[first:last]
