@@ -18,9 +18,9 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Hint a broadcast when ``rows`` has at most ``BROADCAST_ROWS`` rows; pass stored rows, as it counts them."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when ``rows`` has at most ``most`` rows; pass stored rows, as it counts them."""
+    return F.broadcast(rows) if rows.count() <= most else rows
 
 
 def is_held_out(id_column: str = "doc_id") -> Column:

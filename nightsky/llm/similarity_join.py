@@ -38,6 +38,8 @@ from nightsky.llm.components import checkpointed, connected_components
 SKETCH_BITS = 2048
 BLOCK_ROWS = 1000
 TASK_ROWS = 50_000
+#: Signatures that several texts have are broadcast up to this many (8 bytes each), and joined by shuffle beyond.
+BROADCAST_SIGNATURES = 4_000_000
 #: Cost of scanning one inverted-list entry, in subset signatures written.
 SCAN_COST = 4
 _CLASS_GROWTH = 1.5
@@ -229,11 +231,13 @@ def _open_pairs(shared: DataFrame, nodes: DataFrame, classes: DataFrame, percent
 
 def _classes(documents: DataFrame, id_column: str, text: str, shingle_words: int, percent: int) -> DataFrame:
     """Per row: its id, ``_text_key``, ``n_shingles`` and ``_class``, which is null for texts without shingles."""
-    signed = checkpointed(signed_sets(documents, text, [id_column], shingle_words, percent))
-    entries = signed.where("_node is not null").select("_node", F.explode("_signatures").alias("_signature"))
-    lists = entries.groupBy("_signature").agg(F.min("_node").alias("_first"), F.max("_node").alias("_last"))
-    lists = checkpointed(lists.where("_first < _last").select("_signature"))
-    shared = checkpointed(entries.join(broadcast_if_small(lists), "_signature").distinct())
+    signed = signed_sets(documents, text, [id_column], shingle_words, percent)
+    signed = checkpointed(signed.withColumn("_row", F.monotonically_increasing_id()))
+    copies = checkpointed(signed.where("_node is not null").groupBy("_node").agg(F.min("_row").alias("_first"), F.count("*").alias("_rows")).where("_rows > 1"))
+    single = signed.where("_node is not null").join(broadcast_if_small(copies), "_node", "left").where("_first is null or _first = _row")
+    entries = single.select("_node", F.explode("_signatures").alias("_signature"))
+    lists = checkpointed(entries.groupBy("_signature").agg(F.count("*").alias("_nodes")).where("_nodes > 1").select("_signature"))
+    shared = checkpointed(entries.join(broadcast_if_small(lists, BROADCAST_SIGNATURES), "_signature"))
 
     weight = checkpointed(shared.groupBy("_node").agg(F.count("*").alias("_lists")))
     hubs = shared.join(weight, "_node").groupBy("_signature").agg(F.max(F.struct("_lists", "_node")).alias("_hub"))
