@@ -21,7 +21,7 @@ from pyspark.sql.functions import arrow_udf
 from nightsky.llm import wordhash
 
 #: Labelled texts that the model is fitted on; with more labels, a hash of the text picks about this many.
-TRAINING_TEXTS = 12_000
+TRAINING_TEXTS = 8_000
 MAX_WORDS = 2_000
 MIN_TEXTS_PER_WORD = 3
 MIN_CLASS_GAP = 5.0
