@@ -54,24 +54,27 @@ def _lower_keys(headers: Column) -> Column:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Each revisit with the response it stands for: ``refers_to``, ``outcome``, ``status``, ``headers``, ``payload``.
 
-    ``records`` has ``record_id`` (unique), ``url``, ``captured_at``, ``kind`` (``response`` or ``revisit``),
+    ``records`` has ``record_id`` (repeated rows are the same record), ``url``, ``captured_at``, ``kind`` (``response`` or ``revisit``),
     ``status``, ``headers`` (a map) and ``payload``; only responses with status 200 are full ones.  An ETag,
     or without one a Last-Modified date, that both sides give must agree.  ``outcome`` is ``resolved``,
     ``changed`` when they don't, or ``no_response`` without an earlier one; the last two keep the revisit's
     own headers and have no payload.  Revisits without a URL or time find no response.  Header names are lower-cased.
     """
     usable = records.where("url is not null and captured_at is not null and (kind = 'revisit' or (kind = 'response' and status = 200))")
-    found = checkpointed(latest_earlier_response(usable).where("refers_to is not null"))
-    revisits = records.where("kind = 'revisit'").select("record_id", "url", "captured_at", F.coalesce(_lower_keys(F.col("headers")), F.create_map().cast("map<string,string>")).alias("own"))
-    bodies = records.where("kind = 'response'").select(F.col("record_id").alias("refers_to"), "status", _lower_keys(F.col("headers")).alias("stored"), "payload")
-    bodies = found.join(bodies, "refers_to")
-    rows = revisits.join(bodies, "record_id", "left")
+    found = checkpointed(latest_earlier_response(usable).where("refers_to is not null").dropDuplicates(["record_id"]))
+    empty = F.create_map().cast("map<string,string>")
+    revisits = records.where("kind = 'revisit'").select("record_id", "url", "captured_at", F.coalesce(_lower_keys(F.col("headers")), empty).alias("own"))
+    # A revisit without a response looks for its own id, which spreads such rows over all tasks and finds nothing.
+    rows = revisits.join(found, "record_id", "left").withColumn("_look_up", F.coalesce("refers_to", "record_id"))
+    bodies = records.where("kind = 'response'").select(F.col("record_id").alias("_look_up"), "status", _lower_keys(F.col("headers")).alias("stored"), F.col("payload"))
+    bodies = bodies.groupBy("_look_up").agg(*(F.first(c).alias(c) for c in ("status", "stored", "payload")))
+    rows = rows.join(bodies, "_look_up", "left")
     old, new = (lambda key: F.col("stored")[key]), (lambda key: F.col("own")[key])
     by_tag, by_date = old("etag") == new("etag"), old("last-modified") == new("last-modified")
     same = F.coalesce(by_tag, by_date, F.lit(True))
     outcome = F.when(F.col("refers_to").isNull(), "no_response").when(same, "resolved").otherwise("changed")
     updates = F.map_filter("own", lambda key, _: key.isin(*PERMITTED_HEADERS))
-    stored = F.map_filter(F.coalesce("stored", F.create_map().cast("map<string,string>")), lambda key, _: ~F.map_contains_key(updates, key))
+    stored = F.map_filter(F.coalesce("stored", empty), lambda key, _: ~F.map_contains_key(updates, key))
     resolved = F.col("outcome") == "resolved"
     return rows.withColumn("outcome", outcome).select(
         "record_id", "url", "captured_at", "refers_to", "outcome",
