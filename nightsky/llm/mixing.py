@@ -101,7 +101,11 @@ def mixed_documents(
     documents: DataFrame, id_column: str = "doc_id", text: str = "text", source: str = "source",
     weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, max_repeats: int = 2, seed: int = 17,
 ) -> DataFrame:
-    """The documents that the mix takes, all columns, with ``repeats``: how often each one is to be read."""
+    """The documents that the mix takes, all columns, with ``repeats``: how often each one is to be read.
+
+    A ``repeats`` column that the documents already have is replaced.
+    """
     plan = broadcast_if_small(plan_mix(_sized(documents, id_column, text, source, seed), weights, share, max_repeats))
-    rows = documents.alias("d").join(plan.alias("p"), F.col(f"d.{source}").eqNullSafe(F.col("p.source")))
-    return rows.select("d.*", _repeats(_key(f"d.{id_column}", f"d.{text}", seed)).alias("repeats")).where("repeats > 0")
+    rows = documents.drop("repeats").select(F.struct("*").alias("row"), F.col(source).alias("_source"), _key(id_column, text, seed).alias("_key"))
+    rows = rows.join(plan, F.col("_source").eqNullSafe(F.col("source")))
+    return rows.select("row.*", _repeats(F.col("_key")).alias("repeats")).where("repeats > 0")

@@ -133,7 +133,7 @@ def _redact(text: Column, spans: Column) -> Column:
 
 
 def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` with ``_spans``: protected values by kind and place, then revealing terms by place.
+    """Per row ``row`` (all its columns) and ``spans``: protected values by kind and place, then revealing terms by place.
 
     Terms have kind ``term`` (to be generalised) or ``removed``.  A null text counts as empty and has no spans.
     Repeated rows get the same spans.
@@ -144,15 +144,15 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text: st
     kind = F.when(F.col("disclosed") >= REMOVE_FROM, "removed").otherwise("term")
     terms = revealing_terms(spotted, whole).select("row_key", F.struct("term", kind.alias("kind")).alias("one"))
     terms = checkpointed(terms.groupBy(F.col("row_key").alias("_row_key")).agg(F.collect_set("one").alias("_terms")))
-    rows = documents.withColumn("_row_key", key).join(broadcast_if_small(terms), "_row_key", "left")
-    rows = rows.withColumn("_base", protected_spans(F.coalesce(text, F.lit(""))))
+    rows = documents.select(F.struct("*").alias("row"), F.col(text).alias("_text"), key.alias("_row_key")).join(broadcast_if_small(terms), "_row_key", "left")
+    rows = rows.withColumn("_base", protected_spans(F.coalesce("_text", F.lit(""))))
 
     whole_word = lambda t: F.concat(F.lit(r"(?<!\p{L})\Q"), t["term"], F.lit(r"\E(?!\p{L})"))
-    extra = F.flatten(F.transform("_terms", lambda t: matches(F.col(text), t["kind"], whole_word(t))))
+    extra = F.flatten(F.transform("_terms", lambda t: matches(F.col("_text"), t["kind"], whole_word(t))))
     apart = lambda s: ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     extra = F.array_sort(F.filter(extra, apart), lambda a, b: (a["start"] - b["start"]).cast("int"))
     spans = F.when(F.col("_terms").isNull(), F.col("_base")).otherwise(F.concat("_base", extra))
-    return rows.withColumn("_spans", spans).drop("_row_key", "_terms", "_base")
+    return rows.select("row", spans.alias("spans"))
 
 
 def span_text(spans: Column) -> Column:
@@ -163,12 +163,13 @@ def span_text(spans: Column) -> Column:
 def personal_data_report(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: its id, the number of spans of each protected kind, the digest of those spans, and all spans."""
     rows = find_personal_data(documents.select(id_column, text), id_column, text)
-    own = lambda kind: F.size(F.filter("_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    base = F.filter("_spans", lambda s: s["kind"].isin(*PATTERNS))
-    return rows.select(id_column, *map(own, PATTERNS), F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("_spans")).alias("spans"))
+    own = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"].isin(*PATTERNS))
+    return rows.select(f"row.{id_column}", *map(own, PATTERNS), F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
 
 
 def without_personal_data(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents``, all rows and columns, with personal data masked in ``text``; null texts stay null."""
     rows = find_personal_data(documents, id_column, text)
-    return rows.withColumn(text, _redact(F.col(text), F.col("_spans"))).select(*documents.columns)
+    masked = _redact(F.col(f"row.{text}"), F.col("spans"))
+    return rows.select(*(masked.alias(c) if c == text else F.col(f"row.{c}") for c in documents.columns))

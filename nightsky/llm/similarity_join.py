@@ -289,8 +289,8 @@ def one_per_class(
     classes = rows.groupBy("_class").agg(F.min("_row").alias("_first"), F.count("*").alias("_rows")).where("_rows > 1")
     members = rows.join(classes, "_class").select(F.xxhash64(f"_row.{id_column}", "_row._text_key").alias("_key"), (F.col("_row") == F.col("_first")).alias("_stays"))
     members = checkpointed(members.groupBy("_key").agg(F.max("_stays").alias("_stays"), F.count("*").alias("_copies")).where("not _stays or _copies > 1"))
-    keyed = documents.withColumn("_key", F.xxhash64(F.col(id_column), F.xxhash64(text)))
+    keyed = documents.select(F.struct("*").alias("row"), F.xxhash64(F.col(id_column), F.xxhash64(text)).alias("_key"))
     kept = keyed.join(broadcast_if_small(members), "_key", "left").where("_stays is null or _stays")
     single = kept.where("_copies is null")
     repeated = kept.where("_copies is not null").dropDuplicates(["_key"])
-    return single.union(repeated).select(*documents.columns)
+    return single.union(repeated).select("row.*")

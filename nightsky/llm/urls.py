@@ -52,7 +52,7 @@ def path(url: Column) -> Column:
 
 def longest_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     """``name`` and ``verdict`` of the longest rule that fits, or null."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<name:string,verdict:string>")
     for rule in sorted(rules, key=lambda r: len(r.name)):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
         found = F.when(fits, F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict"))).otherwise(found)
