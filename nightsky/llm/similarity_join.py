@@ -35,7 +35,8 @@ from nightsky.llm import wordhash
 from nightsky.llm.columns import broadcast_if_small
 from nightsky.llm.components import checkpointed, connected_components
 
-SKETCH_BITS = 2048
+#: Bits of a sketch: the power of two above twice the set's size, within these bounds.
+LEAST_SKETCH_BITS, MOST_SKETCH_BITS = 512, 32_768
 BLOCK_ROWS = 1000
 TASK_ROWS = 50_000
 #: Signatures that several texts have are broadcast up to this many (8 bytes each), and joined by shuffle beyond.
@@ -116,10 +117,40 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 def sketch(shingles: np.ndarray) -> bytes:
     """Parity of the shingles per hash slot: two sketches never differ in more bits than the sets in shingles."""
-    slots = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
+    bits = min(max(LEAST_SKETCH_BITS, 1 << (2 * len(shingles)).bit_length()), MOST_SKETCH_BITS)
+    slots = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((slots & 1).astype(bool)).tobytes()
 
 
+class Sketches:
+    """Sketches of several lengths that can be compared: halves of a longer one combine into a shorter one."""
+
+    def __init__(self, sketches: list[bytes]):
+        self.lengths = np.array([len(x) for x in sketches], dtype=np.int64)
+        self.levels: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        longer, rows = np.zeros((0, 0), dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        length = self.lengths.max(initial=0)
+        while length >= self.lengths.min(initial=1 << 62):
+            own = np.flatnonzero(self.lengths == length)
+            half = longer.shape[1] // 2
+            folded = (longer[:, :half] ^ longer[:, half:]).reshape(-1, length // 8)
+            longer = np.concatenate((folded, np.frombuffer(b"".join(sketches[i] for i in own), dtype=np.uint64).reshape(len(own), -1)))
+            rows = np.concatenate((rows, own))
+            place = np.full(len(sketches), -1)
+            place[rows] = np.arange(len(rows))
+            self.levels[length] = (longer, place)
+            length //= 2
+
+    def apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Bits in which sketches ``a[i]`` and ``b[i]`` differ."""
+        level, found = np.minimum(self.lengths[a], self.lengths[b]), np.zeros(len(a), dtype=np.int64)
+        for length in np.unique(level):
+            bits, place = self.levels[length]
+            here = np.flatnonzero(level == length)
+            found[here] = np.bitwise_count(bits[place[a[here]]] ^ bits[place[b[here]]]).sum(axis=1, dtype=np.int64)
+        return found
+
+
 def _digest(shingles: np.ndarray) -> int:
     return int(wordhash.mix(wordhash.mix(shingles + np.uint64(7)).sum(keepdims=True)).view(np.int64)[0])
 
@@ -161,7 +192,7 @@ def signed_sets(documents: DataFrame, text: str, keep: list[str], size: int, per
 
 
 def _whole_sets(documents: DataFrame, text: str, nodes: DataFrame, size: int) -> DataFrame:
-    """The shingle set of each node, from one of its texts; ``nodes`` has ``_node`` and ``_text_key``."""
+    """The shingle set of each node, from one of its texts; ``nodes`` has their ``_text_key``."""
     keys = broadcast_if_small(nodes.select("_text_key"))
     texts = documents.select(F.xxhash64(text).alias("_text_key"), F.col(text).alias("_text"))
     texts = texts.join(keys, "_text_key", "left_semi")
@@ -177,8 +208,29 @@ def _whole_sets(documents: DataFrame, text: str, nodes: DataFrame, size: int) ->
     return texts.mapInArrow(shingle, "_node long, _set array<bigint>").dropDuplicates(["_node"])
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose whole sets are similar enough."""
+def _maybe_similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose sizes and sketches allow them to be similar enough."""
+    for side in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("_node").alias(side), F.struct("_size", "_sketch").alias(f"_{side}")), side)
+    small, large = F.least("_a._size", "_b._size"), F.greatest("_a._size", "_b._size")
+    pairs = pairs.where(100 * small >= percent * large)
+    pairs = pairs.select("a", "b", *(F.col(f"_{x}.{c}").alias(f"{c}_{x}") for c in ("_size", "_sketch") for x in ("a", "b")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, n = np.arange(batch.num_rows), batch.num_rows
+            sketches = Sketches(batch.column("_sketch_a").to_pylist() + batch.column("_sketch_b").to_pylist())
+            most = most_different(batch.column("_size_a").to_numpy(), batch.column("_size_b").to_numpy(), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(sketches.apart(a, a + n) <= most))
+
+    return pairs.mapInArrow(compare, "a long, b long")
+
+
+def _similar(pairs: DataFrame, documents: DataFrame, text: str, nodes: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose whole sets are similar enough; only texts of such pairs are read again."""
+    pairs = checkpointed(pairs)
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("_node")).distinct()
+    sets = checkpointed(_whole_sets(documents, text, checkpointed(nodes.join(asked, "_node", "left_semi").select("_text_key")), size))
     both = pairs.join(sets.select(F.col("_node").alias("b"), F.col("_set").alias("_set_b")), "b")
     both = both.join(sets.select(F.col("_node").alias("a"), F.col("_set").alias("_set_a")), "a")
     common = F.size(F.array_intersect("_set_a", "_set_b"))
@@ -191,7 +243,7 @@ def compare_blocks(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     group = rows.groupby(["_signature", "_low", "_high"], sort=False).ngroup().to_numpy()
     block, within = rows["_block"].to_numpy(), (rows["_low"] == rows["_high"]).to_numpy()
     node, label, size = (rows[c].to_numpy() for c in ("_node", "_class", "_size"))
-    bits = np.frombuffer(b"".join(rows["_sketch"]), dtype=np.uint64).reshape(len(rows), -1)
+    sketches = Sketches([*rows["_sketch"]])
     found = [np.zeros((0, 2), dtype=np.int64)]
     here, step = np.arange(len(rows)), 1
     while True:
@@ -204,8 +256,7 @@ def compare_blocks(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
         open_ &= 100 * np.minimum(size[here], size[there]) >= percent * np.maximum(size[here], size[there])
         for part in np.array_split(np.flatnonzero(open_), 1 + open_.sum() // 20_000):
             a, b = here[part], there[part]
-            apart = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
-            near = apart <= most_different(size[a], size[b], percent)
+            near = sketches.apart(a, b) <= most_different(size[a], size[b], percent)
             found.append(np.column_stack((node[a[near]], node[b[near]])))
         step += 1
     pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
@@ -244,10 +295,10 @@ def _classes(documents: DataFrame, id_column: str, text: str, shingle_words: int
     stars = shared.join(hubs, "_signature").where("_node != _hub._node").select(F.col("_hub._node").alias("a"), F.col("_node").alias("b"))
     nodes = signed.select("_node", "_text_key", "_size", "_sketch").join(broadcast_if_small(weight.select("_node")), "_node")
     nodes = checkpointed(nodes.dropDuplicates(["_node"]))
-    sets = checkpointed(_whole_sets(documents, text, nodes, shingle_words))
-    links = checkpointed(_similar(stars.distinct(), sets, percent))
+    verify = lambda pairs: checkpointed(_similar(pairs, documents, text, nodes, shingle_words, percent))
+    links = verify(_maybe_similar(stars.distinct(), nodes, percent))
     classes = checkpointed(connected_components(links))
-    more = checkpointed(_similar(_open_pairs(shared, nodes, classes, percent), sets, percent))
+    more = verify(_open_pairs(shared, nodes, classes, percent))
     if not more.isEmpty():
         classes = connected_components(links.union(more))
 
