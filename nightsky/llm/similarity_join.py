@@ -134,7 +134,7 @@ class Sketches:
             own = np.flatnonzero(self.lengths == length)
             half = longer.shape[1] // 2
             folded = (longer[:, :half] ^ longer[:, half:]).reshape(-1, length // 8)
-            longer = np.concatenate((folded, np.frombuffer(b"".join(sketches[i] for i in own), dtype=np.uint64).reshape(len(own), -1)))
+            longer = np.concatenate((folded, np.frombuffer(b"".join(sketches[i] for i in own), dtype=np.uint64).reshape(len(own), length // 8)))
             rows = np.concatenate((rows, own))
             place = np.full(len(sketches), -1)
             place[rows] = np.arange(len(rows))
