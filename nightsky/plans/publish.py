@@ -21,7 +21,7 @@ from nightsky.config import DEFAULTS, Settings
 from nightsky.operators import mart, quality, staging
 from nightsky.plans import workspace
 from nightsky.sources import landing
-from nightsky.sources.raw import RawTables, scan_landed, table_path
+from nightsky.sources.raw import BATCH_COLUMN, FIRST_LOAD, RawTables, scan_landed, table_path
 
 
 class DataQualityError(RuntimeError):
@@ -55,14 +55,22 @@ def publish_table(df: DataFrame, dest: str, partition_by: str | None = None, onl
 
 
 def read_published(spark: SparkSession, dest: str, schema=None) -> DataFrame | None:
-    """The table stored at ``dest``, or None when nothing has been published there yet."""
+    """The table stored at ``dest``, or None when the folder is missing or empty; any other failure is raised."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
         return reader.parquet(dest)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
+def start_raw_table(rows: DataFrame, dest: str) -> DataFrame:
+    """Replace the raw table at ``dest`` with ``rows``; later loads can be added to it."""
+    first = rows.drop(BATCH_COLUMN).withColumn(BATCH_COLUMN, F.lit(FIRST_LOAD).cast("long"))
+    return publish_table(first, dest, partition_by=BATCH_COLUMN).drop(BATCH_COLUMN)
+
+
 def failed_assertions(weather: DataFrame, positions: DataFrame, published: DataFrame) -> list[tuple[int, str, str, int]]:
     """The failing rows of the fifteen assertions; the report has fifteen rows, so it is collected."""
     report = quality.data_quality_report(weather, positions, published).where(~F.col("passed"))
@@ -121,9 +129,9 @@ def load_landed(
     # Each line is parsed once; the classified lines feed three writes, so they are cached for this load.
     classified = landing.classify(scan_landed(spark, landed_src)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        forecast = publish_table(landing.forecast_rows(classified), table_path(raw_dir, "forecast"))
-        positions = publish_table(landing.position_rows(classified), table_path(raw_dir, "celestial_bodies"))
-        publish_table(landing.quarantine_rows(classified), quarantine_dir or table_path(raw_dir, "quarantine"))
+        forecast = start_raw_table(landing.forecast_rows(classified), table_path(raw_dir, "forecast"))
+        positions = start_raw_table(landing.position_rows(classified), table_path(raw_dir, "celestial_bodies"))
+        start_raw_table(landing.quarantine_rows(classified), quarantine_dir or table_path(raw_dir, "quarantine"))
     finally:
         classified.unpersist()
     return forecast, positions

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightsky import schemas
 
+#: Raw tables are partitioned by load, so that loads of every kind can follow each other in one table.
+BATCH_COLUMN = "load_batch"
+#: The load that a table starts with; streamed loads count from 0.
+FIRST_LOAD = -1
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named table inside a folder of Parquet tables."""

@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nightsky import schemas
 from nightsky.config import DEFAULTS, FEEDS, Settings
@@ -33,9 +34,8 @@ from nightsky.functions import timefns
 from nightsky.operators import mart, staging
 from nightsky.plans import publish
 from nightsky.sources import landing
-from nightsky.sources.raw import scan_celestial, scan_forecast, table_path
+from nightsky.sources.raw import BATCH_COLUMN, scan_celestial, scan_forecast, table_path
 
-BATCH_COLUMN = "load_batch"
 CURRENT_FORECAST_SCHEMA = (
     "forecast_timestamp timestamp_ntz, location_name string, temperature float, humidity float, pressure float, "
     "cloud_coverage int, visibility_meters float, extracted_at timestamp"
@@ -101,7 +101,8 @@ def load_batch(batch: DataFrame, batch_id: int, raw_dir: str) -> tuple[DataFrame
 def _batch_rows(dest: str, batch_id: int, written: DataFrame) -> DataFrame:
     """The rows one batch wrote to ``dest``, read back from its partition (no second parse)."""
     session = written.sparkSession
-    table = publish.read_published(session, dest)
+    schema = T.StructType([*written.schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    table = publish.read_published(session, dest, schema)
     if table is None:
         return session.createDataFrame([], written.schema)
     return table.where(F.col(BATCH_COLUMN) == F.lit(batch_id)).select(*written.columns)

@@ -6,10 +6,12 @@ import json
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from nightsky import schemas
 from nightsky.operators import mart
+from nightsky.plans import publish
 from nightsky.sources import landing
 from nightsky.streaming import landed
 from tests.builders import cell
@@ -91,3 +93,20 @@ def test_alerts_follow_the_newest_issue(spark, tmp_path):
     _land(spark, landing_dir, rows[4:])
     after = landed.stream_high_score_alerts(spark, landing_dir, work, ck)
     assert after.where(F.col("planet_id") == "mars").count() == 0
+
+
+def test_streamed_lines_are_added_to_a_loaded_table(spark, tmp_path):
+    rows = landed_lines()
+    landing_dir, raw_dir = str(tmp_path / "landing"), str(tmp_path / "raw")
+    _land(spark, landing_dir, rows)
+    publish.load_landed(spark, landing_dir, raw_dir)
+    for _ in range(2):
+        landed.stream_landed_to_raw(spark, landing_dir, raw_dir, str(tmp_path / "ck"))
+        assert [table.count() for table in landed.read_raw(spark, raw_dir)] == [6, 6]
+
+
+def test_only_a_missing_table_reads_as_none(spark, tmp_path):
+    assert publish.read_published(spark, str(tmp_path / "none")) is None
+    spark.range(1).write.parquet(str(tmp_path / "table"))
+    with pytest.raises(Exception, match="unknown"):
+        publish.read_published(spark, f"unknown://{tmp_path}/table")
