@@ -63,8 +63,6 @@ class Settings:
 DEFAULTS = Settings()
 
 # Declared top-level fields of the landed JSON lines of each feed.
-FORECAST_FIELDS = ("dt_txt", "ubicacion", "main", "clouds", "visibility", "dt", "weather", "pop")
-POSITION_FIELDS = ("planet_id", "ubicacion", "cells")
 FEEDS = ("forecast", "celestial_bodies")
 
 # Relation names used in quality reports.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nightsky.config import DEFAULTS, Settings
 
-UTC_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
+UTC_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 _NTZ_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
@@ -31,7 +31,7 @@ def fail_unless(ok: Column, message: Column, value: Column) -> Column:
 def parse_utc_text(col: Column, what: str = "dt_txt") -> Column:
     """Zoneless ``yyyy-MM-dd HH:mm:ss`` text read as a wall time; bad text fails the job."""
     parsed = col.try_cast("timestamp_ntz")
-    ok = col.isNull() | parsed.isNotNull()
+    ok = col.isNull() | is_utc_text(col)
     return fail_unless(ok, F.concat(F.lit(f"unreadable {what}: "), col), parsed)
 
 
@@ -45,13 +45,13 @@ def instant_to_utc_wall(ts: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_NTZ_EPOCH))
 
 
-# An explicit UTC offset at the end of an ISO instant: ``Z``, ``+hh:mm``, ``-hhmm`` or ``-hh``.
-OFFSET_SUFFIX = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+# An ISO date and time with an explicit UTC offset: ``Z``, ``+hh:mm``, ``-hhmm`` or ``-hh``.
+INSTANT_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def is_instant_text(col: Column) -> Column:
     """Text naming an instant with an explicit offset (NULL for NULL input)."""
-    return col.try_cast("timestamp").isNotNull() & F.trim(col).rlike(OFFSET_SUFFIX)
+    return col.try_cast("timestamp").isNotNull() & F.trim(col).rlike(INSTANT_TEXT)
 
 
 def parse_instant_text(col: Column, what: str = "date") -> Column:
@@ -66,8 +66,8 @@ def parse_instant_text(col: Column, what: str = "date") -> Column:
 
 
 def is_utc_text(col: Column) -> Column:
-    """Text a zoneless wall time can be read from."""
-    return col.try_cast("timestamp_ntz").isNotNull()
+    """Text naming a wall time as ``yyyy-MM-dd HH:mm:ss`` (NULL for NULL input)."""
+    return col.try_cast("timestamp_ntz").isNotNull() & col.rlike(UTC_TEXT)
 
 
 def offset_text_to_local(col: Column, settings: Settings = DEFAULTS) -> Column:
@@ -76,11 +76,6 @@ def offset_text_to_local(col: Column, settings: Settings = DEFAULTS) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(settings.time_zone), utc_wall)
 
 
-def instant_to_local(ts: Column, settings: Settings = DEFAULTS) -> Column:
-    """An instant (``timestamp``) as local wall time."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(settings.time_zone), instant_to_utc_wall(ts))
-
-
 def utc_wall_to_instant(wall: Column) -> Column:
     """A UTC wall time (``timestamp_ntz``) as the instant it names."""
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_NTZ_EPOCH), wall))

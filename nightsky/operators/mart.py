@@ -24,6 +24,11 @@ from nightsky.operators import staging
 
 KEYS = ["forecast_window_hour", "location_name"]
 MART_KEY = ["planet_id", "location_name", "observation_time"]
+WINDOW_COLUMNS = (
+    "observation_time", "location_name", "planet_id", "constellation_name", "altitude", "azimuth",
+    "cloud_coverage", "visibility_meters", "temperature", "humidity",
+    "current_moon_phase", "current_moon_phase_name", "sun_altitude",
+)
 
 
 def weather_lookup(
@@ -55,14 +60,22 @@ def with_score(df: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def first_per_bucket(df: DataFrame, key: list[str], time_col: str, cols: list[str]) -> DataFrame:
-    """One row per ``key``: the values of the earliest ``time_col`` (ties broken by the values).
+def readings_per_bucket(df: DataFrame, time_col: str, cols: list[str], name: str) -> DataFrame:
+    """Per (bucket, site): all readings as one list, from rows that are unique per site and time.
 
-    A hash aggregate of ``min(struct(...))``, combined map-side, so a bucket
-    with many readings never reaches one task whole.
+    A bucket spans three hours of one site, so its list is as long as the feed is fine, not as the table.
     """
-    packed = F.min(F.struct(F.col(time_col), *[F.col(c) for c in cols])).alias("_first")
-    return df.groupBy(*key).agg(packed).select(*key, *[F.col(f"_first.{c}").alias(c) for c in cols])
+    reading = F.struct(F.col(time_col).alias("at"), *[F.col(c) for c in cols])
+    return df.groupBy(*KEYS).agg(F.collect_list(reading).alias(name))
+
+
+def nearest_reading(readings: str, to: str, cols: list[str]) -> Column:
+    """The reading nearest in time to column ``to``, the earlier one on a tie; NULL without readings."""
+    def ranked(x: Column) -> Column:
+        away = F.abs(F.timestamp_diff("MICROSECOND", x["at"], F.col(to)))
+        return F.struct(away.alias("away"), x["at"].alias("at"), *[x[c].alias(c) for c in cols])
+
+    return F.array_min(F.transform(readings, ranked))
 
 
 def join_windows(
@@ -82,44 +95,56 @@ def join_windows(
     rows sees each Sun row ``max(m, 1)`` times.  The join order changes no
     result, because every join is on the same key of the positions.
 
-    ``one_per_bucket`` keeps one lookup row per (bucket, site) instead: the
-    earliest Moon and Sun readings of the bucket and the earliest forecast of
-    the hour, so each position gives at most one row even when readings come
-    more often than the bucket width.
+    ``one_per_bucket`` takes only the forecast, Moon and Sun reading nearest in
+    local time to the position, so each position gives at most one row even
+    when several readings fall in its bucket.  Both inputs must then be unique
+    per key, and ``hourly`` must carry ``forecast_timestamp``.  ``carry`` may
+    name ``moon_extracted_at`` and ``sun_extracted_at`` in this case.
     """
     bucketed = staging.with_bucket(positions, settings)
     moon_cols = {"moon_phase_fraction": "current_moon_phase", "moon_phase_name": "current_moon_phase_name"}
     sun_cols = {"altitude": "sun_altitude"}
     weather = weather_lookup(hourly, floor_weather, settings, carry)
     if one_per_bucket:
-        def first(body: str, cols: dict[str, str]) -> DataFrame:
-            rows = bucketed.where(F.col("planet_id") == F.lit(body)).select(
-                *KEYS, "observation_timestamp", *[F.col(a).alias(b) for a, b in cols.items()]
-            )
-            return first_per_bucket(rows, KEYS, "observation_timestamp", list(cols.values()))
-
-        moon, sun = first(settings.moon, moon_cols), first(settings.sun, sun_cols)
-        issued = "forecast_timestamp" if "forecast_timestamp" in hourly.columns else "forecast_hour"
-        hour_rows = hourly.withColumn("_ts", F.col(issued))
-        weather = first_per_bucket(
-            weather_lookup(hour_rows, floor_weather, settings, ("_ts", *carry)), KEYS, "_ts",
-            [c for c in weather.columns if c not in KEYS],
-        )
-    else:
-        moon = staging.body_rows(bucketed, settings.moon, moon_cols)
-        sun = staging.body_rows(bucketed, settings.sun, sun_cols).join(moon.select(*KEYS), KEYS, "left")
+        return _nearest_windows(bucketed, hourly, weather, moon_cols, sun_cols, settings, floor_weather, carry)
+    moon = staging.body_rows(bucketed, settings.moon, moon_cols)
+    sun = staging.body_rows(bucketed, settings.sun, sun_cols).join(moon.select(*KEYS), KEYS, "left")
     return (
         bucketed.join(weather, KEYS, "inner")
         .join(moon, KEYS, "left")
         .join(sun, KEYS, "left")
-        .select(
-            F.col("observation_timestamp").alias("observation_time"),
-            "location_name", "planet_id", "constellation_name", "altitude", "azimuth",
-            "cloud_coverage", "visibility_meters", "temperature", "humidity",
-            "current_moon_phase", "current_moon_phase_name", "sun_altitude",
-            *carry,
-        )
+        .withColumnRenamed("observation_timestamp", "observation_time")
+        .select(*WINDOW_COLUMNS, *carry)
+    )
+
+
+def _nearest_windows(
+    bucketed: DataFrame, hourly: DataFrame, weather: DataFrame, moon_cols: dict[str, str], sun_cols: dict[str, str],
+    settings: Settings, floor_weather: bool, carry: tuple[str, ...],
+) -> DataFrame:
+    """Unscored windows from the forecast, Moon and Sun reading nearest to each position."""
+    def body(name: str, cols: dict[str, str]) -> tuple[DataFrame, list[str]]:
+        if f"{name}_extracted_at" in carry:
+            cols = cols | {"extracted_at": f"{name}_extracted_at"}
+        rows = bucketed.where(F.col("planet_id") == F.lit(getattr(settings, name)))
+        rows = rows.select(*KEYS, "observation_timestamp", *[F.col(a).alias(b) for a, b in cols.items()])
+        return readings_per_bucket(rows, "observation_timestamp", [*cols.values()], f"_{name}"), [*cols.values()]
+
+    measures = [c for c in weather.columns if c not in KEYS]
+    forecasts = weather_lookup(hourly, floor_weather, settings, ("forecast_timestamp", *carry))
+    moon, moon_values = body("moon", moon_cols)
+    sun, sun_values = body("sun", sun_cols)
+    joined = (
+        bucketed.join(readings_per_bucket(forecasts, "forecast_timestamp", measures, "_weather"), KEYS, "inner")
+        .join(moon, KEYS, "left")
+        .join(sun, KEYS, "left")
     )
+    values = {"_weather": measures, "_moon": moon_values, "_sun": sun_values}
+    own = [c for c in bucketed.columns if c not in sum(values.values(), [])]
+    nearest = joined.select(*own, *[nearest_reading(n, "observation_timestamp", c).alias(n) for n, c in values.items()])
+    return nearest.select(
+        *own, *[F.col(f"{n}.{c}").alias(c) for n, cols in values.items() for c in cols]
+    ).withColumnRenamed("observation_timestamp", "observation_time").select(*WINDOW_COLUMNS, *carry)
 
 
 def build_windows(
@@ -213,7 +238,7 @@ def windows_from_current(
 ) -> DataFrame:
     """Observation table from one row per forecast key and one per position key.
 
-    Lookups keep one row per bucket (see :func:`join_windows`), so the result
+    Lookups take the nearest reading (see :func:`join_windows`), so the result
     has one row per (planet_id, location_name, observation_time).
     """
     hourly = staging.hourly_weather(current_weather, carry=("forecast_timestamp", *carry))

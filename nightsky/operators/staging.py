@@ -36,8 +36,8 @@ def stage_weather(
     parsed = raw.select(
         F.col("dt_txt"),
         F.col("ubicacion"),
-        jsonread.parse_object(F.col("main"), schemas.MAIN_JSON, "main").alias("_main"),
-        jsonread.parse_object(F.col("clouds"), schemas.CLOUDS_JSON, "clouds").alias("_clouds"),
+        jsonread.parse(F.col("main"), schemas.MAIN_JSON, "main").alias("_main"),
+        jsonread.parse(F.col("clouds"), schemas.CLOUDS_JSON, "clouds").alias("_clouds"),
         F.col("visibility"),
         *[F.col(c) for c in carry],
     )
@@ -74,7 +74,7 @@ def stage_positions(
     batches = exclude_body(raw, settings).select(
         F.col("planet_id"),
         labels.canonical_location(F.col("ubicacion"), settings).alias("location_name"),
-        F.explode(jsonread.parse_array(F.col("cells"), schemas.CELL_JSON, "cells")).alias("cell"),
+        F.explode(jsonread.parse(F.col("cells"), schemas.CELLS_JSON, "cells")).alias("cell"),
         *[F.col(c) for c in carry],
     )
     horizontal = "cell.position.horizontal"

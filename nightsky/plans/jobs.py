@@ -95,6 +95,11 @@ def observation_windows_latest(spark: SparkSession, tables_dir: str) -> DataFram
     return mart.observation_windows_latest(raw.forecast(), raw.celestial_bodies())
 
 
+def observing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and night, the best body of each 3-hour bucket in time order."""
+    return reports.observing_plan(observation_windows_latest(spark, tables_dir))
+
+
 def score_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component scores, ungated score and firing gate of every window."""
     return mart.score_breakdown(_windows(spark, tables_dir))
@@ -319,13 +324,15 @@ def raw_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_forecast_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw forecast rows loaded from the landed forecast lines."""
-    return landing.ingest_forecast(_raw(spark, tables_dir).landed_records())
+    """Load the landed forecast lines into a new raw table; unreadable lines go to the quarantine beside it."""
+    run = workspace.run_dir(spark, "forecast_load")
+    return publish.load_landed(spark, _raw(spark, tables_dir).path("landed_records"), run, ("forecast",))[0]
 
 
 def ingest_positions_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw position rows loaded from the landed position lines."""
-    return landing.ingest_positions(_raw(spark, tables_dir).landed_records())
+    """Load the landed position lines into a new raw table; unreadable lines go to the quarantine beside it."""
+    run = workspace.run_dir(spark, "positions_load")
+    return publish.load_landed(spark, _raw(spark, tables_dir).path("landed_records"), run, ("celestial_bodies",))[0]
 
 
 def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -365,12 +372,17 @@ def rebuild_mart(spark: SparkSession, tables_dir: str, checks: bool = True) -> D
 
 
 def full_refresh_run(
-    spark: SparkSession, tables_dir: str, extract: bool = True, transform: bool = True, tests: bool = True
+    spark: SparkSession, tables_dir: str, extract: bool = True, transform: bool = True, tests: bool = True,
+    published_dir: str | None = None,
 ) -> DataFrame:
-    """Load the landed lines into fresh raw tables, publish, check and count high scores."""
+    """Load the landed lines into fresh raw tables, publish, check and count high scores.
+
+    ``published_dir`` names the published table to replace or, without a transform, to check.
+    """
     run = workspace.run_dir(spark, "full_refresh")
     raw_dir = f"{run}/raw" if extract else tables_dir
     return publish.full_refresh_run(
-        spark, _raw(spark, tables_dir).path("landed_records"), raw_dir, f"{run}/observation_windows",
+        spark, _raw(spark, tables_dir).path("landed_records"), raw_dir,
+        published_dir or f"{run}/observation_windows", f"{run}/reports",
         extract=extract, transform=transform, tests=tests,
     )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightsky import schemas
-from nightsky.config import DEFAULTS, Settings
+from nightsky.config import DEFAULTS, FEEDS, Settings
 from nightsky.operators import mart, quality, staging
 from nightsky.plans import workspace
 from nightsky.sources import landing
@@ -71,6 +71,26 @@ def start_raw_table(rows: DataFrame, dest: str) -> DataFrame:
     return publish_table(first, dest, partition_by=BATCH_COLUMN).drop(BATCH_COLUMN)
 
 
+def next_load(spark: SparkSession, dest: str) -> int:
+    """Number of the next load appended to the raw table at ``dest``: batch loads count down from ``FIRST_LOAD``.
+
+    Fails for a table that is not partitioned by load, since Spark would no longer read its files beside the new ones.
+    """
+    table = read_published(spark, dest)
+    if table is None:
+        return FIRST_LOAD
+    if BATCH_COLUMN not in table.columns:
+        raise ValueError(f"{dest} is not partitioned by {BATCH_COLUMN}; rewrite it with start_raw_table first")
+    return min(table.agg(F.min(BATCH_COLUMN)).first()[0] or 0, 0) - 1
+
+
+def add_to_raw_table(rows: DataFrame, dest: str) -> DataFrame:
+    """Add ``rows`` to the raw table at ``dest`` as one more load; return the whole table."""
+    load = next_load(rows.sparkSession, dest)
+    numbered = rows.drop(BATCH_COLUMN).withColumn(BATCH_COLUMN, F.lit(load).cast("long"))
+    return publish_table(numbered, dest, partition_by=BATCH_COLUMN, only_touched=True).drop(BATCH_COLUMN)
+
+
 def failed_assertions(weather: DataFrame, positions: DataFrame, published: DataFrame) -> list[tuple[int, str, str, int]]:
     """The failing rows of the fifteen assertions; the report has fifteen rows, so it is collected."""
     report = quality.data_quality_report(weather, positions, published).where(~F.col("passed"))
@@ -118,23 +138,28 @@ def rebuild_mart(
 
 
 def load_landed(
-    spark: SparkSession, landed_src: str | list[str], raw_dir: str, quarantine_dir: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Replace the raw forecast and celestial_bodies tables with the loads of the landed lines.
+    spark: SparkSession, landed_src: str | list[str], raw_dir: str, feeds: tuple[str, ...] = FEEDS, append: bool = False
+) -> list[DataFrame]:
+    """Load landed lines into the raw tables of ``feeds``; unreadable lines go to the ``quarantine`` table.
 
-    The forecast table is written first, then the positions; unreadable lines
-    go to ``quarantine_dir`` (``<raw_dir>/quarantine`` by default).  Returns
-    both raw tables as read back.
+    The tables in ``raw_dir`` are replaced, or added to with ``append``.  Each
+    feed's table is written in turn and returned as read back, whole.
     """
-    # Each line is parsed once; the classified lines feed three writes, so they are cached for this load.
-    classified = landing.classify(scan_landed(spark, landed_src)).persist(StorageLevel.MEMORY_AND_DISK)
+    write = add_to_raw_table if append else start_raw_table
+    lines = scan_landed(spark, landed_src)
+    if set(feeds) != set(FEEDS):
+        lines = lines.where(F.col("feed").isin(*feeds))
+    # Each line is parsed once; the classified lines feed every write, so they are cached for this load.
+    classified = landing.classify(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        forecast = start_raw_table(landing.forecast_rows(classified), table_path(raw_dir, "forecast"))
-        positions = start_raw_table(landing.position_rows(classified), table_path(raw_dir, "celestial_bodies"))
-        start_raw_table(landing.quarantine_rows(classified), quarantine_dir or table_path(raw_dir, "quarantine"))
+        loaded = [write(landing.LOADERS[feed](classified), table_path(raw_dir, feed)) for feed in feeds]
+        write(landing.quarantine_rows(classified), table_path(raw_dir, "quarantine"))
     finally:
         classified.unpersist()
-    return forecast, positions
+    return loaded
+
+
+REPORT_SCHEMA = "published_rows bigint, high_score_windows bigint, failed_assertions int"
 
 
 def full_refresh_run(
@@ -142,6 +167,7 @@ def full_refresh_run(
     landed_src: str | list[str],
     raw_dir: str,
     published_dir: str,
+    report_dir: str,
     extract: bool = True,
     transform: bool = True,
     tests: bool = True,
@@ -150,39 +176,42 @@ def full_refresh_run(
     """Scheduled run: load landed lines, rebuild and publish, check, count high scores.
 
     ``extract`` replaces the raw tables in ``raw_dir`` with the landed loads;
-    off, the raw tables already in ``raw_dir`` are used.  ``transform``
-    publishes the observation table as :func:`rebuild_mart` does.  ``tests``
-    runs the assertions over the published table and raises on a failure,
-    which skips the count.  Returns one row: published rows and high-score
-    windows (null without a transform) and failed assertions (null without
-    tests).
+    off, the raw tables already there are used.  ``transform`` publishes the
+    observation table as :func:`rebuild_mart` does; off, the one in
+    ``published_dir`` stays.  ``tests`` runs the assertions over the published
+    table.  Every input is looked up before the first write.
+
+    Adds a one-row report to ``report_dir`` and returns it: published rows
+    (null without a transform), high-score windows (null without a transform
+    or after a failed assertion) and failed assertions (null without tests).
+    A failed assertion raises :class:`DataQualityError` after that.
     """
     raw = RawTables(spark, raw_dir)
+    if extract:
+        scan_landed(spark, landed_src)
+    elif transform or tests:
+        _staged_layers(raw, settings, None)
+    if tests and not transform:
+        spark.read.schema(schemas.MART_SCHEMA).parquet(published_dir)
+
     if extract:
         load_landed(spark, landed_src, raw_dir)
-    published = None
+    rows = high = n_failed = None
+    failed = []
     if transform:
-        published = rebuild_mart(spark, raw_dir, published_dir, checks=False, settings=settings)
-    n_failed = None
+        rebuild_mart(spark, raw_dir, published_dir, checks=False, settings=settings)
+    published = spark.read.schema(schemas.MART_SCHEMA).parquet(published_dir) if transform or tests else None
     if tests:
-        weather, positions = _staged_layers(raw, settings, None)
-        if published is None:
-            published = spark.read.schema(schemas.MART_SCHEMA).parquet(published_dir)
-        failed = failed_assertions(weather, positions, published)
-        if failed:
-            raise DataQualityError(failed)
-        n_failed = 0
-    if not transform:
-        return spark.range(1).select(
-            F.lit(None).cast("bigint").alias("published_rows"),
-            F.lit(None).cast("bigint").alias("high_score_windows"),
-            F.lit(n_failed).cast("int").alias("failed_assertions"),
-        )
-    high = F.col("observation_score") > F.lit(float(settings.high_score_threshold))
-    return published.agg(
-        F.count(F.lit(1)).alias("published_rows"),
-        F.count(F.when(high, F.lit(1))).alias("high_score_windows"),
-    ).withColumn("failed_assertions", F.lit(n_failed).cast("int"))
+        failed = failed_assertions(*_staged_layers(raw, settings, None), published)
+        n_failed = len(failed)
+    if transform:
+        scores_high = F.col("observation_score") > F.lit(float(settings.high_score_threshold))
+        rows, high = published.agg(F.count(F.lit(1)), F.count_if(scores_high)).first()
+    report = spark.createDataFrame([(rows, None if failed else high, n_failed)], REPORT_SCHEMA)
+    report.write.mode("append").parquet(report_dir)
+    if failed:
+        raise DataQualityError(failed)
+    return report
 
 
 # Rebuilding only the touched dates.

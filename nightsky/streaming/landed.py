@@ -30,7 +30,6 @@ from pyspark.sql import types as T
 
 from nightsky import schemas
 from nightsky.config import DEFAULTS, FEEDS, Settings
-from nightsky.functions import timefns
 from nightsky.operators import mart, staging
 from nightsky.plans import publish
 from nightsky.sources import landing
@@ -63,6 +62,7 @@ def _run(stream: DataFrame, handle, checkpoint_dir: str) -> None:
 
 def _write_batch(df: DataFrame, dest: str, batch_id: int) -> None:
     """Replace this batch's partition of ``dest``; other batches' rows stay."""
+    publish.next_load(df.sparkSession, dest)  # fails where a table of another layout would lose its rows
     (
         df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -189,27 +189,14 @@ ALERT_COLUMNS = (*schemas.MART_COLUMNS, "alerted_at")
 def windows_with_arrival(current_weather: DataFrame, current_positions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Observation windows from current tables, with ``alerted_at``: the newest arrival behind each row.
 
-    The arrival of a row is the latest ``extracted_at`` of its position, its
-    forecast and the Moon and Sun rows of its bucket.  The Moon and Sun
-    arrivals are rolled up per (bucket, site) before the join, so they add
-    one row per bucket and never multiply windows.
+    The arrival of a row is the latest ``extracted_at`` of its position and of
+    the forecast, Moon and Sun readings that the row was made from.
     """
     weather = current_weather.withColumnRenamed("extracted_at", "forecast_extracted_at")
     hourly = staging.hourly_weather(weather, carry=("forecast_timestamp", "forecast_extracted_at"))
-    windows = mart.build_windows(
-        current_positions, hourly, settings, carry=("extracted_at", "forecast_extracted_at"), one_per_bucket=True
-    )
-    bodies = (
-        staging.with_bucket(current_positions, settings)
-        .where(F.col("planet_id").isin(settings.moon, settings.sun))
-        .groupBy("forecast_window_hour", "location_name")
-        .agg(F.max("extracted_at").alias("body_extracted_at"))
-    )
-    keyed = windows.withColumn("forecast_window_hour", timefns.bucket_hours(F.col("observation_time"), settings.bucket_hours))
-    return keyed.join(bodies, ["forecast_window_hour", "location_name"], "left").select(
-        *schemas.MART_COLUMNS,
-        F.greatest("extracted_at", "forecast_extracted_at", "body_extracted_at").alias("alerted_at"),
-    )
+    arrivals = ("extracted_at", "forecast_extracted_at", "moon_extracted_at", "sun_extracted_at")
+    windows = mart.build_windows(current_positions, hourly, settings, carry=arrivals, one_per_bucket=True)
+    return windows.select(*schemas.MART_COLUMNS, F.greatest(*arrivals).alias("alerted_at"))
 
 
 def stream_high_score_alerts(

@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from nightsky import schemas
@@ -51,18 +52,30 @@ def test_missing_input_fails_before_writing(spark, tmp_path):
     assert not dest.exists()
 
 
-def test_full_refresh_switches(spark, tables, tmp_path):
-    landed = os.path.join(tables, "landed_records.parquet")
-    raw_dir, dest = str(tmp_path / "raw"), str(tmp_path / "published")
-    row = publish.full_refresh_run(spark, landed, raw_dir, dest, tests=False).first()
-    assert row["failed_assertions"] is None
+def test_full_refresh_switches(spark, tables, tmp_path, monkeypatch):
+    source = os.path.join(tables, "landed_records.parquet")
+    raw_dir, dest, reports = (str(tmp_path / x) for x in ("raw", "published", "reports"))
+    failed = [(8, "table", "unique", 1)]
+    monkeypatch.setattr(publish, "failed_assertions", lambda *layers: failed)
+
+    def run(**switches):
+        return publish.full_refresh_run(spark, source, raw_dir, dest, reports, **switches).first()
+
+    with pytest.raises(AnalysisException):
+        run(transform=False)
+    assert not os.path.exists(raw_dir) and not os.path.exists(reports)
+    row = run(tests=False)
     loaded = spark.read.parquet(dest)
-    assert row["published_rows"] == loaded.count()
-    assert row["high_score_windows"] == loaded.where(F.col("observation_score") > 75).count()
-    off = publish.full_refresh_run(spark, landed, raw_dir, dest, extract=False, transform=False, tests=False).first()
-    assert off.asDict() == {"published_rows": None, "high_score_windows": None, "failed_assertions": None}
+    rows, high = loaded.count(), loaded.where(F.col("observation_score") > 75).count()
+    assert tuple(row) == (rows, high, None)
     with pytest.raises(publish.DataQualityError):
-        publish.full_refresh_run(spark, landed, raw_dir, dest)
+        run(extract=False)
+    assert sorted(map(tuple, spark.read.parquet(reports).collect()), key=str) == [(rows, high, None), (rows, None, 1)]
+    failed.clear()
+    for extract in (True, False):
+        assert tuple(run(extract=extract)) == (rows, high, 0)
+        assert tuple(run(extract=extract, transform=False)) == (None, None, 0)
+        assert tuple(run(extract=extract, transform=False, tests=False)) == (None, None, None)
 
 
 def test_date_wise_rebuild_replaces_only_touched_dates(spark, tables, tmp_path):
