@@ -9,6 +9,7 @@ check, and reports a row per assertion.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -271,38 +272,24 @@ def _as_text(col: Column, dtype: T.DataType) -> Column:
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls, exact distinct non-null values, least and greatest as text.
 
-    One aggregate pass over the table; the one-row result is then turned into
-    one row per column.  Least and greatest are taken on the typed values and
-    only then written as text, so numbers order as numbers.
+    Every column is counted by value first, combined on the map side, so no row
+    is copied once per column.  Pass a stored table: each column's branch then
+    reads that column only.  Least and greatest are taken on the typed values
+    and only then written as text, so numbers order as numbers.
     """
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f.name)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"n{i}"),
-            F.count_distinct(c).alias(f"d{i}"),
-            F.min(c).alias(f"lo{i}"),
-            F.max(c).alias(f"hi{i}"),
-        ]
-    row = df.agg(*aggs)
-    return row.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(f.name).alias("column_name"),
-                        F.col("_rows").alias("rows"),
-                        F.col(f"n{i}").cast("long").alias("nulls"),
-                        F.col(f"d{i}").cast("long").alias("distinct_values"),
-                        _as_text(F.col(f"lo{i}"), f.dataType).alias("min_value"),
-                        _as_text(F.col(f"hi{i}"), f.dataType).alias("max_value"),
-                    )
-                    for i, f in enumerate(fields)
-                ]
-            )
-        )
-    )
+    parts = []
+    for field in df.schema.fields:
+        value = F.col(field.name)
+        counted = df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("times"))
+        parts.append(counted.agg(
+            F.lit(field.name).alias("column_name"),
+            F.coalesce(F.sum("times"), F.lit(0)).cast("long").alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("times"))), F.lit(0)).cast("long").alias("nulls"),
+            F.count("value").alias("distinct_values"),
+            _as_text(F.min("value"), field.dataType).alias("min_value"),
+            _as_text(F.max("value"), field.dataType).alias("max_value"),
+        ))
+    return reduce(DataFrame.union, parts)
 
 
 def mart_column_profile(mart: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightsky.config import DEFAULTS, Settings
 from nightsky.functions import timefns
-from nightsky.operators import staging
+from nightsky.operators import mart, staging
 
 
 def moon_phase_calendar(positions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -88,3 +88,41 @@ def constellation_calendar(positions: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("constellation_name")).alias("constellations"),
         F.count(F.lit(1)).alias("positions"),
     )
+
+
+def separation_degrees(altitude_a: Column, azimuth_a: Column, altitude_b: Column, azimuth_b: Column) -> Column:
+    """Great-circle angle between two directions; the haversine form stays exact for close ones."""
+    up_a, up_b = F.radians(altitude_a.cast("double")), F.radians(altitude_b.cast("double"))
+    turn = F.radians(azimuth_a.cast("double") - azimuth_b.cast("double"))
+    half = F.pow(F.sin((up_a - up_b) / 2), 2) + F.cos(up_a) * F.cos(up_b) * F.pow(F.sin(turn / 2), 2)
+    return F.degrees(2 * F.asin(F.sqrt(F.least(half, F.lit(1.0)))))
+
+
+def body_conjunctions(positions_raw: DataFrame, max_separation: float = 10.0, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per (site, night, pair of bodies): the closest they come in a dark sky, with both well above the horizon.
+
+    Body ids are compared without case and edge white space.  The newest fetch
+    counts, so a site and time holds each body once and the self-join yields at
+    most one row per pair.  A bucket with no Sun row counts as dark.
+    """
+    body = F.regexp_replace(F.lower("planet_id"), r"^\s+|\s+$", "")
+    latest = staging.with_bucket(mart.latest_positions(positions_raw.withColumn("planet_id", body), settings), settings)
+    keys = ["location_name", "forecast_window_hour"]
+    daylight = latest.where((F.col("planet_id") == settings.sun) & (F.col("altitude") > settings.max_sun)).select(*keys).distinct()
+    high = latest.where((F.col("planet_id") != settings.sun) & (F.col("altitude") >= settings.min_altitude))
+    high = high.join(daylight, keys, "left_anti").select("location_name", "observation_timestamp", "planet_id", "altitude", "azimuth")
+    a, b = high.alias("a"), high.alias("b")
+    together = a.join(b, ["location_name", "observation_timestamp"]).where("a.planet_id < b.planet_id")
+    apart = separation_degrees(F.col("a.altitude"), F.col("a.azimuth"), F.col("b.altitude"), F.col("b.azimuth"))
+    pairs = together.select(
+        "location_name", timefns.night_date(F.col("observation_timestamp")).alias("night_date"),
+        F.col("a.planet_id").alias("body_a"), F.col("b.planet_id").alias("body_b"),
+        F.struct(
+            apart.alias("separation"), F.col("observation_timestamp").alias("closest_time"),
+            F.col("a.altitude").alias("altitude_a"), F.col("b.altitude").alias("altitude_b"),
+        ).alias("meeting"),
+    ).where(F.col("meeting.separation") <= max_separation)
+    closest = pairs.groupBy("location_name", "night_date", "body_a", "body_b").agg(F.min("meeting").alias("m"))
+    return closest.select(
+        "location_name", "night_date", "body_a", "body_b", "m.closest_time", "m.separation", "m.altitude_a", "m.altitude_b"
+    )

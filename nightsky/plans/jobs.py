@@ -40,6 +40,11 @@ def _windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mart.observation_windows(raw.forecast(), raw.celestial_bodies())
 
 
+def _stored_windows(spark: SparkSession, windows: DataFrame) -> DataFrame:
+    """A stored copy for jobs that read the table several times, so that it is built once."""
+    return publish.publish_table(windows, workspace.run_dir(spark, "observation_windows"))
+
+
 # Staging and the observation table.
 
 
@@ -132,8 +137,9 @@ def _layers(spark: SparkSession, tables_dir: str):
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fifteen declared assertions over both staged layers and the observation table."""
-    return quality.data_quality_report(*_layers(spark, tables_dir))
+    """The fifteen declared assertions over both staged layers and the observation table, which is stored first."""
+    weather, positions, windows = _layers(spark, tables_dir)
+    return quality.data_quality_report(weather, positions, _stored_windows(spark, windows))
 
 
 def null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,8 +168,8 @@ def mart_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nulls, distinct values and range of each column of the observation table."""
-    return quality.mart_column_profile(_windows(spark, tables_dir))
+    """Nulls, distinct values and range of each column of the observation table, which is stored first."""
+    return quality.mart_column_profile(_stored_windows(spark, _windows(spark, tables_dir)))
 
 
 # Dashboards and reports.
@@ -257,6 +263,11 @@ def constellation_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sky.constellation_calendar(_staged_positions(spark, tables_dir))
 
 
+def body_conjunctions(spark: SparkSession, tables_dir: str, max_separation: float = 10.0) -> DataFrame:
+    """Nights on which two bodies stand close together in a dark sky, and when they are closest."""
+    return sky.body_conjunctions(_raw(spark, tables_dir).celestial_bodies(), max_separation)
+
+
 # Raw-feed diagnostics.
 
 
@@ -287,6 +298,12 @@ def forecast_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.forecast_coverage(_raw(spark, tables_dir).forecast())
 
 
+def missing_data_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time ranges in which a site has data in one feed only, to be fetched again for the other."""
+    raw = _raw(spark, tables_dir)
+    return feeds.missing_data_ranges(raw.forecast(), raw.celestial_bodies())
+
+
 def raw_feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and newest fetch of each raw feed."""
     raw = _raw(spark, tables_dir)
@@ -371,6 +388,11 @@ def rebuild_mart(spark: SparkSession, tables_dir: str, checks: bool = True) -> D
     return publish.rebuild_mart(spark, tables_dir, published, checks=checks)
 
 
+def publish_dashboard(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Publish the observation table once and write the ranking, weather and trajectory tables from it."""
+    return publish.publish_dashboard(spark, tables_dir, workspace.run_dir(spark, "dashboard"), k)
+
+
 def full_refresh_run(
     spark: SparkSession, tables_dir: str, extract: bool = True, transform: bool = True, tests: bool = True,
     published_dir: str | None = None,

@@ -10,6 +10,7 @@ overwrite), so an incremental run rewrites days, not the whole history.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from nightsky import schemas
 from nightsky.config import DEFAULTS, FEEDS, Settings
-from nightsky.operators import mart, quality, staging
+from nightsky.operators import mart, quality, reports, staging
 from nightsky.plans import workspace
 from nightsky.sources import landing
 from nightsky.sources.raw import BATCH_COLUMN, FIRST_LOAD, RawTables, scan_landed, table_path
@@ -99,6 +100,41 @@ def failed_assertions(weather: DataFrame, positions: DataFrame, published: DataF
     )
 
 
+def check_published(
+    spark: SparkSession, raw_dir: str, published_dir: str, fail_run: bool = False, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Test-only run: the fifteen assertions over the raw tables as they are and the table stored at ``published_dir``.
+
+    Nothing is rebuilt or changed.  A missing published table is an error; with ``fail_run`` a failed
+    assertion raises :class:`DataQualityError` after all of them were evaluated.
+    """
+    published = read_published(spark, published_dir)
+    if published is None:
+        raise FileNotFoundError(f"no published table at {published_dir}")
+    weather, positions = _staged_layers(RawTables(spark, raw_dir), settings, None)
+    if fail_run and (failed := failed_assertions(weather, positions, published)):
+        raise DataQualityError(failed)
+    return quality.data_quality_report(weather, positions, published, settings)
+
+
+def publish_dashboard(spark: SparkSession, raw_dir: str, dest: str, k: int = 3) -> DataFrame:
+    """Publish the observation table once under ``dest`` and write the three dashboard tables from that copy.
+
+    All four tables are replaced whole.  Returns per (table, site) the rows stored and the times they span.
+    """
+    published = rebuild_mart(spark, raw_dir, f"{dest}/observation_windows", checks=False)
+    tables = {
+        "rank_targets": (reports.rank_targets(published, k), "observation_hour"),
+        "weather_outlook": (reports.weather_outlook(published), "observation_hour"),
+        "sky_trajectory": (reports.sky_trajectory(published), "observation_time"),
+    }
+    stored = []
+    for name, (rows, time) in tables.items():
+        counted = publish_table(rows, f"{dest}/{name}").groupBy(F.lit(name).alias("table_name"), "location_name")
+        stored.append(counted.agg(F.count(F.lit(1)).alias("row_count"), F.min(time).alias("first_time"), F.max(time).alias("last_time")))
+    return reduce(DataFrame.union, stored)
+
+
 def _staged_layers(raw: RawTables, settings: Settings, loaded_at: datetime | None):
     weather = staging.stage_weather(raw.forecast(), settings, loaded_at)
     positions = staging.stage_positions(raw.celestial_bodies(), settings, loaded_at)
