@@ -107,14 +107,13 @@ def revealing_terms(spotted: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = around.select("entity", F.xxhash64("near").alias("surroundings"), F.explode(F.array_distinct("near")).alias("term"))
     pairs = pairs.groupBy("term", "entity").agg(F.count("*").alias("together"), F.countDistinct("surroundings").alias("surroundings"))
     pairs = checkpointed(pairs.where(F.col("surroundings") >= MIN_SURROUNDINGS).join(values, "entity"))
-    candidates = checkpointed(pairs.select("term").distinct())
     words = texts.select("row_key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
-    present = checkpointed(words.join(broadcast_if_small(candidates), "term"))
-    seen = present.groupBy("term").agg(F.count("*").alias("term_count"))
+    # Counted over the whole vocabulary first, so that common words near a value never bring in all their texts.
+    seen = words.groupBy("term").agg(F.count("*").alias("term_count"))
     needed = F.log2(F.lit(float(max(total, 2))) / F.least(F.col("entity_count"), F.lit(total / 2)))
     missing = F.log2(F.col("term_count") / F.least("together", "term_count"))
-    strength = pairs.join(seen, "term").groupBy("term").agg(F.max(1 - missing / needed).alias("disclosed"))
-    return present.join(strength.where(F.col("disclosed") >= GENERALISE_FROM), "term")
+    strength = seen.join(broadcast_if_small(pairs), "term").groupBy("term").agg(F.max(1 - missing / needed).alias("disclosed"))
+    return words.join(broadcast_if_small(checkpointed(strength.where(F.col("disclosed") >= GENERALISE_FROM))), "term")
 
 
 def _redact(text: Column, spans: Column) -> Column:
