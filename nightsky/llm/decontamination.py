@@ -1,8 +1,9 @@
 """Finds passages of test items in training texts, edited and paraphrased copies included.
 
-Runs of ``SEED_WORDS`` words of each item are counted over all texts, and the rarer half of them become the
-item's seeds.  A text that has a seed is aligned with the item around that spot by Smith-Waterman over words,
-where a changed, missing or extra word costs a little and the rest of the passage still scores.
+A text that shares any run of ``SEED_WORDS`` words with an item is compared around that spot.  Where too few
+of the item's words occur there at all, as after a common phrase, no alignment can reach the least score and
+none is tried.  The rest is aligned by Smith-Waterman over words, where a changed, missing or extra word costs
+a little and the rest of the passage still scores.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ ITEMS_PER_PASS = 20_000
 MIN_SHARE, MIN_WORDS = 0.5, 8
 _MISMATCH, _GAP = 0.5, 0.5
 _PAIRS_AT_ONCE = 2_000
+#: Marks per pair for the words that occur around a spot; words that share a mark only let more pairs through.
+_MARKS = 1 << 10
 
 
 @dataclass(frozen=True)
@@ -37,9 +40,6 @@ class Items:
     item: np.ndarray
     place: np.ndarray
 
-    def only(self, keep: np.ndarray) -> Items:
-        return Items(self.ids, self.words, self.runs[keep], self.item[keep], self.place[keep])
-
 
 def hash_items(ids: list, texts: list[str | None]) -> Items:
     """Hash the items; one with fewer than ``SEED_WORDS`` words has no run and is found nowhere."""
@@ -78,18 +78,45 @@ def _seed_spots(hashes: np.ndarray, first: np.ndarray, seeds: np.ndarray) -> tup
     return at[inside], text[inside], spots[at[inside]]
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number of the ranges that begin at ``starts``, and the range that each belongs to."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), np.repeat(np.arange(len(sizes)), sizes)
+
+
+def _least_score(size: np.ndarray | int) -> np.ndarray | float:
+    """The alignment score, in words, from which an item of ``size`` words counts as found."""
+    return np.maximum(MIN_SHARE * size, np.minimum(MIN_WORDS, size))
+
+
+def _can_score(found: np.ndarray, words: wordhash.Words, items: Items, length: np.ndarray) -> np.ndarray:
+    """Which rows of item, text and part have enough of the item's words around that part, in any order."""
+    bits, first = np.uint64(_MARKS - 1), np.cumsum(length) - length
+    marks, item_marks = (words.hashes & bits).astype(np.int64), (np.concatenate(items.words) & bits).astype(np.int64)
+    enough = np.zeros(len(found), dtype=bool)
+    for part in range(0, len(found), _PAIRS_AT_ONCE):
+        item, text, begin = found[part : part + _PAIRS_AT_ONCE].T
+        size, slack = length[item], 2 + length[item] // 4
+        start = np.maximum(begin * size - slack, words.first[text])
+        stop = np.minimum(begin * size + 2 * size + slack, words.first[text + 1])
+        near, pair = _ranges(start, np.maximum(stop - start, 0))
+        occurs = np.zeros((len(item), _MARKS), dtype=bool)
+        occurs[pair, marks[near]] = True
+        own, pair = _ranges(first[item], size)
+        enough[part : part + len(item)] = np.bincount(pair, occurs[pair, item_marks[own]], len(item)) >= _least_score(size)
+    return enough
+
+
 def search(texts: pa.Array, items: Items) -> Iterator[tuple[int, int, float]]:
     """Row, item number and score of every item found in a text column, each pair once."""
+    length = np.array([len(x) for x in items.words], dtype=np.int64)
     for row, _, data, offsets in wordhash.text_slices(texts):
         words = wordhash.hash_words(data, offsets)
         at, text, spot = _seed_spots(words.hashes, words.first, items.runs)
-        last = np.searchsorted(items.runs, items.runs[spot], side="right")
-        times = last - spot
-        entry = np.repeat(spot, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        at, text, item = np.repeat(at, times), np.repeat(text, times), items.item[entry]
-        length = np.array([len(x) for x in items.words])[item]
-        begin = (at - items.place[entry]) // np.maximum(length, 1)
-        found = np.unique(np.column_stack((item, text, begin)), axis=0)
+        entry, hit = _ranges(spot, np.searchsorted(items.runs, items.runs[spot], side="right") - spot)
+        item = items.item[entry]
+        begin = (at[hit] - items.place[entry]) // length[item]
+        found = np.unique(np.column_stack((item, text[hit], begin)), axis=0)
+        found = found[_can_score(found, words, items, length)]
         best: dict[tuple[int, int], float] = {}
         for number in np.unique(found[:, 0]):
             own, size = found[found[:, 0] == number], len(items.words[number])
@@ -100,40 +127,17 @@ def search(texts: pa.Array, items: Items) -> Iterator[tuple[int, int, float]]:
                 inside = (spread >= words.first[some[:, 1]][:, None]) & (spread < words.first[some[:, 1] + 1][:, None])
                 windows = np.where(inside, words.hashes[np.clip(spread, 0, len(words.hashes) - 1)], np.uint64(0))
                 for (_, text_number, _), score in zip(some, align(items.words[number], windows), strict=True):
-                    if score >= max(MIN_SHARE * size, min(MIN_WORDS, size)):
+                    if score >= _least_score(size):
                         key = (row + int(text_number), int(number))
                         best[key] = max(best.get(key, 0.0), float(score) / size)
         for (where, number), score in sorted(best.items()):
             yield where, number, score
 
 
-def _rare_runs(texts: DataFrame, items: Items) -> Items:
-    """Keep the rarer half of each item's runs (ties included), by the number of texts that have them."""
-    wanted = np.unique(items.runs)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(wanted), dtype=np.int64)
-        for batch in batches:
-            for _, _, data, offsets in wordhash.text_slices(batch.column(0)):
-                words = wordhash.hash_words(data, offsets)
-                _, text, spot = _seed_spots(words.hashes, words.first, wanted)
-                seen = np.unique(np.column_stack((spot, text)), axis=0)
-                total += np.bincount(seen[:, 0], minlength=len(wanted))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["run", "texts"])
-
-    counted = texts.mapInArrow(count, "run long, texts long").groupBy("run").agg(F.sum("texts").alias("texts")).toArrow()
-    times = np.zeros(len(wanted), dtype=np.int64)
-    times[counted["run"].to_numpy()] = counted["texts"].to_numpy()
-    own = times[np.searchsorted(wanted, items.runs)]
-    middle = np.array([np.median(own[items.item == i]) if (items.item == i).any() else 0 for i in range(len(items.ids))])
-    return items.only(own <= middle[items.item])
-
-
-def _passes(documents: DataFrame, benchmark: DataFrame, text: str, item_id: str, item_text: str) -> Iterator[Items]:
+def _passes(benchmark: DataFrame, item_id: str, item_text: str) -> Iterator[Items]:
     rows = benchmark.select(item_id, item_text).toLocalIterator()
     while block := [*islice(rows, ITEMS_PER_PASS)]:
-        yield _rare_runs(documents.select(text), hash_items([r[0] for r in block], [r[1] for r in block]))
+        yield hash_items([r[0] for r in block], [r[1] for r in block])
 
 
 def find_leaks(
@@ -146,7 +150,7 @@ def find_leaks(
     """
     schema = documents.select(id_column).schema.add("item_id", benchmark.schema[item_id].dataType).add("score", "double")
     found = documents.sparkSession.createDataFrame([], schema)
-    for items in _passes(documents, benchmark, text, item_id, item_text):
+    for items in _passes(benchmark, item_id, item_text):
 
         def match(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -162,7 +166,7 @@ def find_leaks(
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """The rows of ``documents``, all columns, whose text holds no test item."""
-    for items in _passes(documents, benchmark, text, item_id, item_text):
+    for items in _passes(benchmark, item_id, item_text):
 
         def keep(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:

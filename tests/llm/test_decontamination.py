@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from nightsky.llm import decontamination
 from tests.llm.samples import documents, edited, odd_documents, prose
@@ -37,6 +38,22 @@ def test_copies_are_found_and_clean_texts_are_not(spark):
     assert {r["doc_id"] for r in decontamination.without_leaks(rows, items).collect()} == set(range(20)) - set(leaks)
 
 
+@pytest.mark.parametrize("exact", [0, 3])
+@pytest.mark.parametrize(("size", "changes"), [(20, 3), (38, 7)])
+def test_each_edited_copy_is_found_beside_any_number_of_exact_ones(spark, size, changes, exact):
+    items = [(i, prose(f"item {i}", size)) for i in range(40)]
+    copies = [(i, edited(text, changes, i)) for i, text in items] + items * exact
+    rows = documents(spark, [f"{prose(f'head {n}', 50)} {copy} {prose(f'tail {n}', 50)}" for n, (_, copy) in enumerate(copies)])
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(rows, spark.createDataFrame(items, ITEMS)).collect()}
+    assert found == {(n, item) for n, (item, _) in enumerate(copies)}
+
+
+def test_verbatim_part_of_a_short_item(spark):
+    item = prose("item", 20)
+    rows = documents(spark, [f"{prose('head', 50)} {' '.join(item.split()[:11])} {prose('tail', 50)}"])
+    assert decontamination.find_leaks(rows, spark.createDataFrame([(1, item)], ITEMS)).count() == 1
+
+
 def test_odd_rows(spark):
     rows, items = odd_documents(spark), spark.createDataFrame([(1, prose(1, 40)), (None, prose(1, 40)), (2, None)], ITEMS)
     found = sorted((r["doc_id"], r["item_id"] or 0) for r in decontamination.find_leaks(rows, items).collect())
