@@ -135,7 +135,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_
 
 
 def score_texts(texts: pa.Array, model: ToxicityModel, offending: float = 0.5) -> pa.Array:
-    """Per text: ``score`` and the ``sentences`` with a probability of at least ``offending``, in order."""
+    """Per text: ``score`` and the ``sentences`` with a probability of at least ``offending``, in order.
+
+    All sentences without a known word count as one, and others with what their words add to that, so a text
+    does not become toxic by its length.
+    """
     schema = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
     scores, found = [], []
     known, weights = np.append(model.words, 0), np.append(model.weights, 0.0)
@@ -155,8 +159,8 @@ def score_texts(texts: pa.Array, model: ToxicityModel, offending: float = 0.5) -
         with_words, row = np.unique(single // len(known), return_inverse=True)
         odds = model.bias + np.bincount(row, weights[single % len(known)], len(with_words))
         owner = text[firsts][with_words]
-        plain = np.bincount(text[firsts], minlength=n) - np.bincount(owner, minlength=n)
-        none = -np.bincount(owner, np.logaddexp(0, odds), n) - plain * np.logaddexp(0, model.bias)
+        plain = np.logaddexp(0, model.bias)
+        none = -np.bincount(owner, np.maximum(np.logaddexp(0, odds) - plain, 0), n) - plain * (np.diff(words.first) > 0)
         scores.append(-np.expm1(none))
         spans: list[list] = [[] for _ in range(n)]
         chance = 1 / (1 + np.exp(-odds))

@@ -39,6 +39,13 @@ def test_toxic_texts_and_their_sentences(spark, toxic_texts):
         assert len(spans) == (row["doc_id"] % 5 == 0) and all(s.startswith("You ") for s in spans)
 
 
+def test_long_clean_text_is_not_toxic(spark, toxic_texts):
+    model = fit_toxicity(toxic_texts, spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(500)], LABELS))
+    clean = " ".join(f"{prose(i, 4)}." for i in range(50_000))
+    found = documents(spark, [clean, f"{clean} You {INSULTS[0]} and {INSULTS[1]}."]).select("doc_id", toxicity("text", model)["score"]).collect()
+    assert dict(found)[0] < 0.01 and dict(found)[1] >= 0.5
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(1, 0), (2, 0)], 0), ([(1, 1), (2, 1)], 1)])
 def test_labels_of_one_kind(spark, toxic_texts, labels, score):
     model = fit_toxicity(toxic_texts, spark.createDataFrame(labels, LABELS))
