@@ -117,14 +117,15 @@ def revealing_terms(spotted: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _redact(text: Column, spans: Column) -> Column:
-    """The text with protected values and revealing terms replaced; of overlapping spans the first one counts."""
+    """The text with protected values and revealing terms replaced; overlapping spans are cut out together, under the first one's mask."""
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
 
     def step(done: Column, span: Column) -> Column:
         kept = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
         mask = F.when(span["kind"] == "removed", "").otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
         new = F.struct(span["end"].alias("at"), F.concat(done["text"], kept, mask).alias("text"))
-        return F.when(span["start"] < done["at"], done).otherwise(new)
+        longer = F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["text"].alias("text"))
+        return F.when(span["start"] < done["at"], longer).otherwise(new)
 
     by_place = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     rest = lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.lit(2**31 - 1)))

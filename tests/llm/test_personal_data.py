@@ -47,6 +47,13 @@ def test_masking_and_words_that_give_a_value_away(spark):
     assert [masked[i] for i in range(48, 128)] == texts[48:128] and masked[len(texts) - 1] is None
 
 
+def test_overlapping_values_are_masked_to_the_last_character(spark):
+    # Made up for the test, like the values above.
+    texts = ["from 10.0.0.18 4111 1111 1111 1111 paid", "+4915112345678.hans.mueller@example.com", "a +4915112345678.hans@example.com b 10.0.0.1 c"]
+    masked = {r["doc_id"]: r["text"] for r in personal_data.without_personal_data(documents(spark, texts)).collect()}
+    assert [masked[i] for i in range(3)] == ["from [IP] paid", "[PHONE]", "a [PHONE] b [IP] c"]
+
+
 def test_odd_rows(spark):
     rows = odd_documents(spark)
     assert personal_data.personal_data_report(rows).count() == rows.count()
