@@ -24,9 +24,11 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Words considered on each side of a protected value, found within this many characters of it.
-NEAR_WORDS, NEAR_CHARS = 3, 60
-TERM = r"\p{L}{4,}+"
+#: Where a sentence or line ends.  No protected value goes on after such a place.
+SENTENCE_END = r"[\r\n]++|(?<=[.!?])\x20++(?![().0-9-])|(?<=[。！？])"
+#: Besides its own sentence, this many characters on each side belong to a value, from at most so many sentences.
+NEAR_CHARS, NEAR_SENTENCES = 60, 10
+TERM = r"\p{L}{2,}+"
 #: A word needs this many different surroundings of the same value; copies of one text count once.
 MIN_SURROUNDINGS = 3
 GENERALISE_FROM, REMOVE_FROM = 0.85, 0.95
@@ -86,27 +88,37 @@ def protected_spans(text: Column) -> Column:
     return F.concat(*found)
 
 
-def _near(text: Column, span: Column) -> Column:
-    """The words right before and after a span, other protected values' digits and signs left out."""
-    start = F.greatest(span["start"] - NEAR_CHARS, F.lit(0))
-    before = F.substring(text, (start + 1).cast("int"), (span["start"] - start).cast("int"))
-    after = F.substring(text, (span["end"] + 1).cast("int"), F.lit(NEAR_CHARS))
-    before, after = (F.regexp_extract_all(x, F.lit(TERM), F.lit(0)) for x in (before, after))
-    return F.concat(F.reverse(F.slice(F.reverse(before), 1, NEAR_WORDS)), F.slice(after, 1, NEAR_WORDS))
+def _sentences(text: Column) -> Column:
+    """Each ``sentence`` or line that may hold a protected value, and ``near``: the same with some text around it."""
 
+    def around(parts: Column) -> Column:
+        def one(part: Column, i: Column) -> Column:
+            before = F.slice(parts, F.greatest(i - NEAR_SENTENCES, F.lit(0)) + 1, F.least(i, F.lit(NEAR_SENTENCES)))
+            before, after = (F.array_join(x, "\n") for x in (before, F.slice(parts, i + 2, F.lit(NEAR_SENTENCES))))
+            near = F.concat_ws("\n", F.right(before, F.lit(NEAR_CHARS)), part, F.left(after, F.lit(NEAR_CHARS)))
+            return F.when(part.rlike("[0-9@]"), F.struct(part.alias("sentence"), near.alias("near")))
 
-def revealing_terms(spotted: DataFrame, texts: DataFrame) -> DataFrame:
+        return F.filter(F.transform(parts, one), lambda x: x.isNotNull())
+
+    return let(F.split(text, SENTENCE_END), around)
+
+
+def revealing_terms(texts: DataFrame) -> DataFrame:
     """``row_key`` and ``term`` of each occurrence of a revealing term, with ``disclosed``, its share of bits.
 
-    ``spotted`` has ``text`` and ``spans`` of the texts with protected values; ``texts`` has ``row_key`` and
-    ``text`` of all of them.
+    ``texts`` has ``row_key`` and ``text``.
     """
     total = texts.count()
-    around = spotted.select("text", F.explode("spans").alias("span")).select(F.xxhash64("span.value").alias("entity"), _near(F.col("text"), F.col("span")).alias("near"))
-    values = around.groupBy("entity").agg(F.count("*").alias("entity_count"))
-    pairs = around.select("entity", F.xxhash64("near").alias("surroundings"), F.explode(F.array_distinct("near")).alias("term"))
-    pairs = pairs.groupBy("term", "entity").agg(F.count("*").alias("together"), F.countDistinct("surroundings").alias("surroundings"))
-    pairs = checkpointed(pairs.where(F.col("surroundings") >= MIN_SURROUNDINGS).join(values, "entity"))
+    sentences = texts.where("text rlike '[0-9@]'").select(F.inline(_sentences(F.col("text"))))
+    spotted = checkpointed(sentences.select("near", protected_spans(F.col("sentence"))["value"].alias("values")).where("size(values) > 0"))
+    around = spotted.select("near", F.xxhash64("near").alias("surroundings"), F.explode("values").alias("value"))
+    # Most values are rare and drop out here, before their sentences are cut into words.
+    values = around.groupBy("value").agg(F.count("*").alias("entity_count"), F.countDistinct("surroundings").alias("times"))
+    values = checkpointed(values.where(F.col("times") >= MIN_SURROUNDINGS).drop("times"))
+    terms = F.array_distinct(F.regexp_extract_all(F.replace("near", "value", F.lit(" ")), F.lit(TERM), F.lit(0)))
+    pairs = around.join(broadcast_if_small(values), "value").select("value", "entity_count", "surroundings", F.explode(terms).alias("term"))
+    pairs = pairs.groupBy("term", "value", "entity_count").agg(F.count("*").alias("together"), F.countDistinct("surroundings").alias("surroundings"))
+    pairs = checkpointed(pairs.where(F.col("surroundings") >= MIN_SURROUNDINGS).select("term", "entity_count", "together"))
     words = texts.select("row_key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
     # Counted over the whole vocabulary first, so that common words near a value never bring in all their texts.
     seen = words.groupBy("term").agg(F.count("*").alias("term_count"))
@@ -140,9 +152,8 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text: st
     """
     key = F.xxhash64(id_column, text)
     whole = documents.select(key.alias("row_key"), F.coalesce(text, F.lit("")).alias("text"))
-    spotted = checkpointed(whole.where("text rlike '[0-9@]'").select("text", protected_spans(F.col("text")).alias("spans")).where("size(spans) > 0"))
     kind = F.when(F.col("disclosed") >= REMOVE_FROM, "removed").otherwise("term")
-    terms = revealing_terms(spotted, whole).select("row_key", F.struct("term", kind.alias("kind")).alias("one"))
+    terms = revealing_terms(whole).select("row_key", F.struct("term", kind.alias("kind")).alias("one"))
     terms = checkpointed(terms.groupBy(F.col("row_key").alias("_row_key")).agg(F.collect_set("one").alias("_terms")))
     rows = documents.select(F.struct("*").alias("row"), F.col(text).alias("_text"), key.alias("_row_key")).join(broadcast_if_small(terms), "_row_key", "left")
     rows = rows.withColumn("_base", protected_spans(F.coalesce("_text", F.lit(""))))

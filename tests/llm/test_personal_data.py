@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from nightsky.llm import personal_data
 from tests.llm.samples import documents, odd_documents, prose
 
@@ -47,6 +49,23 @@ def test_masking_and_words_that_give_a_value_away(spark):
     assert [masked[i] for i in range(48, 128)] == texts[48:128] and masked[len(texts) - 1] is None
 
 
+def test_short_and_distant_names_that_give_a_value_away(spark):
+    # Names and numbers are made up for the test.
+    texts = [f"{prose(i, 9)}. Ask Xu {prose(-i, 12)} or Zed {prose(i, 14)} on +49 30 5550 1234 {prose(i + 50, 12)} like Quillfeather. {prose(i, 9)}" for i in range(8)]
+    texts += [f"{prose(i, 40)} Ask or on like" for i in range(100)] + ["Xu met Zed and Quillfeather."]
+    masked = {r["doc_id"]: r["text"] for r in personal_data.without_personal_data(documents(spark, texts)).collect()}
+    assert not any(name in text for text in masked.values() for name in ("Xu", "Zed", "Quillfeather", "5550"))
+    assert [masked[i] for i in range(8, 108)] == texts[8:108]
+
+
+def test_sentences_hold_the_same_values_as_the_text(spark):
+    rows = documents(spark, [*TEXTS, "Call +49 30. 5550 1234. (Or 10.0.0.1) now! Mail a@b.c. 4111 1111 1111 1111? Yes。+49 30 5550 1234\n5 x"]).where("text is not null")
+    values = lambda found: sorted((r[0], v) for r in found.collect() for v in r[1])
+    whole = rows.select("doc_id", personal_data.protected_spans(F.col("text"))["value"])
+    parts = rows.select("doc_id", F.inline(personal_data._sentences(F.col("text")))).select("doc_id", personal_data.protected_spans(F.col("sentence"))["value"])
+    assert values(parts) == values(whole)
+
+
 def test_overlapping_values_are_masked_to_the_last_character(spark):
     # Made up for the test, like the values above.
     texts = ["from 10.0.0.18 4111 1111 1111 1111 paid", "+4915112345678.hans.mueller@example.com", "a +4915112345678.hans@example.com b 10.0.0.1 c"]
