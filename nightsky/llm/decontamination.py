@@ -24,6 +24,8 @@ SEED_WORDS = 4
 ITEMS_PER_PASS = 20_000
 #: Least alignment score in matching words: this share of the item, and this many words or the whole item.
 MIN_SHARE, MIN_WORDS = 0.5, 8
+#: A passage of this many matching words is a leak, however long its item is.
+ENOUGH_WORDS = 50
 _MISMATCH, _GAP = 0.5, 0.5
 _PAIRS_AT_ONCE = 2_000
 #: Marks per pair for the words that occur around a spot; words that share a mark only let more pairs through.
@@ -85,7 +87,7 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _least_score(size: np.ndarray | int) -> np.ndarray | float:
     """The alignment score, in words, from which an item of ``size`` words counts as found."""
-    return np.maximum(MIN_SHARE * size, np.minimum(MIN_WORDS, size))
+    return np.maximum(np.minimum(MIN_SHARE * size, ENOUGH_WORDS), np.minimum(MIN_WORDS, size))
 
 
 def _can_score(found: np.ndarray, words: wordhash.Words, items: Items, length: np.ndarray) -> np.ndarray:

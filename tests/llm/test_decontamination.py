@@ -54,6 +54,13 @@ def test_verbatim_part_of_a_short_item(spark):
     assert decontamination.find_leaks(rows, spark.createDataFrame([(1, item)], ITEMS)).count() == 1
 
 
+def test_long_passage_of_a_longer_item(spark):
+    item = prose("item", 250)
+    rows = documents(spark, [f"{prose('head', 50)} {' '.join(item.split()[start : start + 100])} {prose('tail', 50)}" for start in (0, 70, 150)])
+    found = decontamination.find_leaks(rows, spark.createDataFrame([(1, item)], ITEMS)).collect()
+    assert sorted(r["doc_id"] for r in found) == [0, 1, 2] and all(0.4 <= r["score"] < 0.5 for r in found)
+
+
 def test_odd_rows(spark):
     rows, items = odd_documents(spark), spark.createDataFrame([(1, prose(1, 40)), (None, prose(1, 40)), (2, None)], ITEMS)
     found = sorted((r["doc_id"], r["item_id"] or 0) for r in decontamination.find_leaks(rows, items).collect())
