@@ -1,6 +1,7 @@
 """Language identification with one Bloom filter for all languages, stored in slices.
 
-Slot ``i`` of the filter holds a bitmask: bit ``l`` is set when some n-gram of language ``l`` hashes there.
+Slot ``i`` of the filter holds a bitmask: bit ``l`` is set when some n-gram of language ``l`` hashes there.  It
+has as many 64-bit words as the languages need.
 Combining the slots of an n-gram with AND gives every language that contains it in one look-up.  A text's
 count per language is the number of its n-grams with that language's bit.  As a full filter says yes too
 often, each count is corrected for the language's share of false positives before the largest one wins.
@@ -21,7 +22,10 @@ from nightsky.llm import wordhash
 
 #: Texts per language that the filter is built from; with more, a hash of the text picks about this many.
 TRAINING_TEXTS = 1_500
-MAX_LANGUAGES = 63
+#: With fewer training texts than this, a language keeps its rare n-grams too; with more, they are mostly noise.
+FEW_TEXTS = 100
+#: Added to each language's number of n-grams, so that those of a short text do not seem frequent.
+EXTRA_NGRAMS = 10_000
 NGRAM_BYTES = 5
 SLOTS = 1 << 21
 UNKNOWN = "und"
@@ -33,7 +37,7 @@ _LETTER[65:91] = _LETTER[97:123]
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """Language names by bit, the bit-sliced filter, and each language's share of false positives."""
+    """Language names by bit, the bit-sliced filter (64 languages a row), and each language's share of false positives."""
 
     languages: list[str]
     slots: np.ndarray
@@ -54,6 +58,11 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
     return [(wordhash.mix(grams * salt) >> shift).astype(np.int64) for salt in _SALTS]
 
 
+def _has(masks: np.ndarray, language: int) -> np.ndarray:
+    """1 for each mask with the bit of a language, else 0."""
+    return (masks[language // 64] >> np.uint64(language % 64)) & np.uint64(1)
+
+
 def fit_languages(documents: DataFrame, text: str = "text", lang: str = "lang", min_share: float = 0.2) -> LanguageFilter:
     """Build the filter from texts with a known language; null texts and languages are left out.
 
@@ -61,21 +70,22 @@ def fit_languages(documents: DataFrame, text: str = "text", lang: str = "lang",
     language where it is most frequent, so passages in another language do not spoil the filter.
     """
     known = documents.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()}
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageFilter([], np.zeros(SLOTS, np.uint64), np.zeros(0))
-    share = F.create_map(*(F.lit(x) for name in languages for x in (name, min(1.0, TRAINING_TEXTS / sizes[name]))))
-    picked = known.where(F.pmod(F.xxhash64(F.lit("language"), "text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+        return LanguageFilter([], np.zeros((0, SLOTS), np.uint64), np.zeros(0))
+    number = {name: i for i, name in enumerate(languages)}
+    # Only large languages are thinned out, so the map stays short.
+    large = [F.lit(x) for name in languages if sizes[name] > TRAINING_TEXTS for x in (name, TRAINING_TEXTS / sizes[name])]
+    share = F.coalesce(F.create_map(*large)[F.col("lang")], F.lit(1.0)) if large else F.lit(1.0)
+    picked = known.where(F.pmod(F.xxhash64(F.lit("language"), "text"), F.lit(1 << 20)) < share * (1 << 20))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch.column("lang").to_pylist()
             for row, _, data, offsets in wordhash.text_slices(batch.column("text")):
                 grams = ngrams(data)
-                owner = np.array([languages.index(names[row + i]) for i in range(len(offsets) - 1)], dtype=np.int64)
+                owner = np.array([number[names[row + i]] for i in range(len(offsets) - 1)], dtype=np.int64)
                 owner = np.repeat(owner, np.diff(offsets))[: len(grams)]
                 for bit in np.unique(owner):
                     own, times = np.unique(grams[owner == bit], return_counts=True)
@@ -83,18 +93,19 @@ def fit_languages(documents: DataFrame, text: str = "text", lang: str = "lang",
                     yield pa.RecordBatch.from_arrays(columns, names=["bit", "gram", "times"])
 
     counts = picked.mapInArrow(count, "bit long, gram long, times long").groupBy("gram", "bit").agg(F.sum("times").alias("times"))
-    table = counts.where("times > 2").toArrow()
+    few = [number[name] for name in languages if sizes[name] < FEW_TEXTS]
+    table = counts.where((F.col("times") > 2) | F.col("bit").isin(few)).toArrow()
     gram, bit, times = (table[c].to_numpy() for c in ("gram", "bit", "times"))
-    rate = times / np.maximum(np.bincount(bit, times, len(languages)), 1)[bit]
+    rate = times / (np.bincount(bit, times, len(languages)) + EXTRA_NGRAMS)[bit]
     _, group = np.unique(gram, return_inverse=True)
     top = np.zeros(group.max(initial=-1) + 1)
     np.maximum.at(top, group, rate)
     member = rate >= min_share * top[group]
-    slots = np.zeros(SLOTS, dtype=np.uint64)
-    mask = np.uint64(1) << bit[member].astype(np.uint64)
+    slots = np.zeros((-(-len(languages) // 64), SLOTS), dtype=np.uint64)
+    mask = np.uint64(1) << (bit[member] % 64).astype(np.uint64)
     for places in _slots(gram[member].view(np.uint64)):
-        np.bitwise_or.at(slots, places, mask)
-    full = np.array([((slots >> np.uint64(i)) & np.uint64(1)).mean() for i in range(len(languages))])
+        np.bitwise_or.at(slots, (bit[member] // 64, places), mask)
+    full = np.array([_has(slots, i).mean() for i in range(len(languages))])
     return LanguageFilter(languages, slots, full ** len(_SALTS))
 
 
@@ -113,9 +124,9 @@ def identify(texts: pa.Array, model: LanguageFilter) -> tuple[list[str], np.ndar
         if model.languages and n:
             padded = np.concatenate((data, np.full(NGRAM_BYTES - 1, 32, dtype=np.uint8)))
             first, second = _slots(ngrams(padded))
-            masks = np.append(model.slots[first] & model.slots[second], np.uint64(0))
+            masks = np.pad(model.slots[:, first] & model.slots[:, second], ((0, 0), (0, 1)))
             length = np.maximum(np.diff(offsets), 1)
-            counts = np.stack([np.add.reduceat((masks >> np.uint64(i)) & np.uint64(1), offsets[:-1]) for i in range(len(model.languages))]).astype(float)
+            counts = np.stack([np.add.reduceat(_has(masks, i), offsets[:-1]) for i in range(len(model.languages))]).astype(float)
             counts = (counts - length * model.false_share[:, None]) / (1 - model.false_share[:, None])
             best, score = counts.argmax(axis=0), np.clip(counts.max(axis=0) / length, 0, 1)
         names += [model.languages[b] if ok and b >= 0 else UNKNOWN for b, ok in zip(best, lettered, strict=True)]

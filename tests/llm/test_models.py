@@ -66,6 +66,28 @@ def test_languages_of_new_texts(spark):
     assert all(0 <= r["l"]["score"] <= 1 for r in found)
 
 
+def test_many_languages_some_with_one_short_text(spark):
+    # Each made-up language has syllables of its own; "l0" to "l9" have one training text.
+    letters = random.Random("letters")
+    syllables = {f"l{i}": ["".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(8)] for i in range(150)}
+
+    def text(lang, seed):
+        pick = random.Random(f"{lang} {seed}")
+        return " ".join(pick.choice(syllables[lang]) + pick.choice(syllables[lang]) for _ in range(40))
+
+    rows = [(i, text(lang, i), lang, "web", 0) for lang in syllables for i in range(1 if len(lang) == 2 else 12)]
+    model = fit_languages(spark.createDataFrame(rows, SCHEMA))
+    new = spark.createDataFrame([(i, text(lang, i), lang, "web", 0) for lang in syllables for i in range(20, 23)], SCHEMA)
+    assert new.where(language("text", model)["lang"] != F.col("lang")).count() == 0
+
+
+def test_one_mislabelled_text_does_not_spoil_a_language(spark):
+    rows = [(i, speech(lang, i), lang, "web", 0) for lang in ENDINGS for i in range(200)]
+    model = fit_languages(spark.createDataFrame([*rows[:150], *rows[200:350], (0, speech("aa", 500), "zz", "web", 0)], SCHEMA))
+    new = spark.createDataFrame([*rows[150:200], *rows[350:400]], SCHEMA)
+    assert new.where(language("text", model)["lang"] == F.col("lang")).count() >= 98
+
+
 def test_odd_rows(spark, toxic_texts):
     rows = odd_documents(spark)
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(500)], LABELS)
