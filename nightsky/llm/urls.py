@@ -9,8 +9,8 @@ really differ.  A host is blocked only when the lower bound of its posterior is
 from __future__ import annotations
 
 import string
+from collections.abc import Collection
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ from nightsky.llm.columns import broadcast_if_small
 from nightsky.llm.components import checkpointed
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-#: Suffixes of two labels under which anyone can register a name.
-TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.nz", "co.uk", "com.au", "com.br", "com.mx", "com.py", "org.uk")
+#: Under a country's code these labels belong to the suffix: anyone can register a name below ``co.uk``.
+_COUNTRY_SUFFIX = r"(?:^|\.)(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}$"
 #: Standard deviations below the posterior mean at which a host is judged, and how far above average that must be.
 BOUND_DEVIATIONS, TIMES_AVERAGE = 1.64, 1.25
 MIN_PULL, MAX_PULL = 2.0, 1000.0
@@ -59,12 +59,18 @@ def longest_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return found
 
 
-def _levels(host: Column) -> tuple[Column, Column]:
-    """The registered domain and the suffix of a host."""
+def _levels(host: Column, suffixes: Collection[str] = ()) -> tuple[Column, Column]:
+    """The registered domain and the suffix of a host; the longest of ``suffixes`` that fits goes first."""
     bare = F.regexp_replace(host, ":[0-9]*$", "")
-    two_labels = reduce(lambda a, b: a | b, ((bare == s) | bare.endswith(f".{s}") for s in TWO_LABEL_SUFFIXES))
-    domain = F.when(two_labels, F.substring_index(bare, ".", -3)).otherwise(F.substring_index(bare, ".", -2))
-    suffix = F.when(two_labels, F.substring_index(bare, ".", -2)).otherwise(F.substring_index(bare, ".", -1))
+    last = lambda labels: F.substring_index(bare, ".", -labels)
+    two_labels = bare.rlike(_COUNTRY_SUFFIX)
+    domain, suffix = F.when(two_labels, last(3)).otherwise(last(2)), F.when(two_labels, last(2)).otherwise(last(1))
+    by_labels: dict[int, list[str]] = {}
+    for name in suffixes:
+        by_labels.setdefault(name.count(".") + 1, []).append(name.lower())
+    for labels, names in sorted(by_labels.items()):
+        fits = last(labels).isin(names)
+        domain, suffix = F.when(fits, last(labels + 1)).otherwise(domain), F.when(fits, last(labels)).otherwise(suffix)
     return domain, suffix
 
 
@@ -84,16 +90,17 @@ def _shrink(groups: DataFrame) -> DataFrame:
     return groups.withColumn("mean", mean).withColumn("weight", F.col("pages") + pull)
 
 
-def host_reputations(pages: DataFrame, outcomes: DataFrame, page_id: str = "page_id", url: str = "url") -> DataFrame:
+def host_reputations(pages: DataFrame, outcomes: DataFrame, page_id: str = "page_id", url: str = "url", suffixes: Collection[str] = ()) -> DataFrame:
     """Per ``host``: labelled ``pages``, ``bad`` ones, the posterior ``mean`` share, its lower ``bound``, ``verdict``.
 
     ``outcomes`` has ``page_id`` and ``bad`` (0 or 1); a page with several outcomes counts as bad when any is.
-    Null outcomes are left out, and a host without labelled pages gets its domain's mean.
+    Null outcomes are left out, and a host without labelled pages gets its domain's mean.  ``suffixes`` are
+    further ones under which anyone can register a name, such as ``github.io``.
     """
     known = outcomes.where("bad is not null").groupBy(F.col(page_id).alias("_id")).agg(F.max("bad").alias("bad"))
     rows = pages.select(F.col(page_id).alias("_id"), host(F.col(url)).alias("host")).join(known, "_id", "left")
     hosts = rows.groupBy("host").agg(F.count("bad").alias("pages"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-    domain, suffix = _levels(F.col("host"))
+    domain, suffix = _levels(F.col("host"), suffixes)
     hosts = checkpointed(hosts.withColumn("domain", domain).withColumn("suffix", suffix))
     sums = [F.sum("pages").alias("pages"), F.sum("bad").alias("bad")]
     total = hosts.agg(*sums).first()
@@ -107,13 +114,15 @@ def host_reputations(pages: DataFrame, outcomes: DataFrame, page_id: str = "page
     return judged.withColumn("bound", bound).withColumn("verdict", verdict).select("host", "pages", "bad", "mean", "bound", "verdict")
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[UrlRule], page_id: str = "page_id", url: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, outcomes: DataFrame, rules: list[UrlRule], page_id: str = "page_id", url: str = "url", suffixes: Collection[str] = ()
+) -> DataFrame:
     """Per row: its id, ``host``, ``path``, the longest fitting ``rule`` (or null) and the ``verdict``.
 
     A rule decides where one fits, the host's reputation elsewhere.  Null URLs and those without ``://`` have
     an empty host and path and are judged together as one host.  Repeated rows get the same verdict.
     """
-    reputations = checkpointed(host_reputations(pages, outcomes, page_id, url).select("host", F.col("verdict").alias("_verdict")))
+    reputations = checkpointed(host_reputations(pages, outcomes, page_id, url, suffixes).select("host", F.col("verdict").alias("_verdict")))
     rows = pages.select(page_id, host(F.col(url)).alias("host"), path(F.col(url)).alias("path"))
     rows = rows.withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules)).join(broadcast_if_small(reputations), "host", "left")
     return rows.select(page_id, "host", "path", F.col("_rule.name").alias("rule"), F.coalesce("_rule.verdict", "_verdict").alias("verdict"))

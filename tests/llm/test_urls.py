@@ -36,6 +36,21 @@ def test_hosts_borrow_from_their_domain_and_suffix(spark):
     assert found["one.net"]["bad"] == found["one.net"]["pages"] == 1 and found["one.net"]["verdict"] == "allow"
 
 
+def test_names_under_a_shared_suffix_are_judged_apart(spark):
+    rows = [(f"http://h{i}.bad.{s}/", 1) for s in ("com.cn", "pages.dev") for i in range(200)]
+    rows += [(f"http://www.fine{i}.{s}/", 0) for s in ("com.cn", "pages.dev") for i in range(600)]
+    pages = spark.createDataFrame([(i, r[0]) for i, r in enumerate(rows)], PAGES)
+    outcomes = spark.createDataFrame([(i, r[1]) for i, r in enumerate(rows)], OUTCOMES)
+    found = urls.judge_urls(pages, outcomes, [], suffixes=["pages.dev"]).collect()
+    assert all((r["verdict"] == "block") == (".bad." in r["host"]) for r in found)
+
+
+def test_domain_and_suffix(spark):
+    cases = {"a.b.co.in": ("b.co.in", "co.in"), "x.gov.uk:80": ("x.gov.uk", "gov.uk"), "a.b.de": ("b.de", "de"), "a.com.org": ("com.org", "org"), "a.telco.in": ("telco.in", "in"), "u.v.github.io": ("v.github.io", "github.io"), "": ("", "")}
+    hosts = spark.createDataFrame([(h,) for h in cases], "host string")
+    assert {r[0]: (r[1], r[2]) for r in hosts.select("host", *urls._levels(hosts["host"], ["github.io"])).collect()} == cases
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     pages = spark.createDataFrame([(1, "http://a.b/"), (1, "http://a.b/"), (None, "http://a.b/")], PAGES)
     outcomes = spark.createDataFrame([(1, 1), (1, 0), (None, 1), (1, None)], OUTCOMES)
