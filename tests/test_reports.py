@@ -9,6 +9,7 @@ from datetime import timedelta
 
 import pytest
 
+from nightsky.operators import reports
 from nightsky.plans import jobs
 
 FOLDERS = ["sf0.001", "odd"]
@@ -101,6 +102,25 @@ def test_site_ranking_orders_by_mean_score(spark, tables):
     assert got[0]["site_rank"] == 1
 
 
+@pytest.mark.parametrize("sites_per_range", [7, 100_000])
+def test_site_ranking_over_many_ranges(spark, sites_per_range):
+    # Many sites share a score, and every ninth has none.
+    scores = {f"site {i}": None if i % 9 == 0 else float(i * i % 83) for i in range(300)}
+    mart = spark.createDataFrame(
+        [(k, v, None) for k, v in scores.items()], "location_name string, observation_score double, visibility_category string"
+    )
+    ranking = reports.site_ranking(mart, sites_per_range=sites_per_range)
+    order = [-math.inf if v is None else v for v in scores.values()]
+    want = {k: 1 + sum(o > (-math.inf if v is None else v) for o in order) for k, v in scores.items()}
+    assert {r["location_name"]: r["site_rank"] for r in ranking.collect()} == want
+
+
+def test_site_ranking_has_no_window_over_all_sites(spark, tables, capfd):
+    jobs.site_ranking(spark, tables).explain()
+    windows = [line for line in capfd.readouterr().out.splitlines() if "Window [" in line]
+    assert windows and all("[_part#" in line for line in windows)
+
+
 def test_moon_interference_brute_force(spark, tables):
     rows = _rows(spark, tables)
 
