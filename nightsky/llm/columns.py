@@ -23,6 +23,21 @@ def broadcast_if_small(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame
     return F.broadcast(rows) if rows.count() <= most else rows
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, times: str, most: int = BROADCAST_ROWS) -> DataFrame:
+    """Left join of ``rows`` to a stored ``table`` with one row per ``key``, however often ``rows`` has a key.
+
+    ``times`` is the column of ``table`` that says how often.  A table of more than ``most`` rows is joined by
+    shuffle, except for keys that hold over a thousandth of all rows: there are at most a thousand of those,
+    so they are broadcast and their rows stay where they are.
+    """
+    if table.count() <= most:
+        return rows.join(F.broadcast(table), key, "left")
+    often = F.col(times) > rows.count() / 1000
+    hot = F.broadcast(table.where(often))
+    rest = rows.join(hot.select(key), key, "left_anti").join(table.where(~often), key, "left")
+    return rows.join(hot, key).unionByName(rest)
+
+
 def is_held_out(id_column: str = "doc_id") -> Column:
     """A fixed fifth of all ids, kept out of training; a null id is never held out."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 5 == 0, F.lit(False))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightsky.llm import decontamination, mixing, personal_data, quality_rules, similarity_join, urls
+from nightsky.llm import decontamination, fingerprints, mixing, personal_data, quality_rules, resampling, similarity_join, urls
 from nightsky.llm.columns import is_held_out
 from nightsky.llm.language import fit_languages, language
 from nightsky.llm.toxicity import fit_toxicity, toxicity
@@ -74,3 +74,13 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return quality_rules.quality_report(table(spark, tables_dir, "documents"))
+
+
+def resampling_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of all documents that looks most like the benchmark, drawn by importance."""
+    return resampling.importance_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def fingerprint_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document, and its class under fingerprints that differ in two bits at most."""
+    return fingerprints.fingerprint_classes(table(spark, tables_dir, "documents"))
