@@ -181,16 +181,16 @@ def order_windows(mart: DataFrame) -> DataFrame:
 # Newest row per key.
 
 
-def newest_per_key(df: DataFrame, key: list[str], order_col: str, pick: str = "newest") -> DataFrame:
+def newest_per_key(df: DataFrame, key: list[str], order_col: str, pick: str = "newest", then: tuple[str, ...] = ()) -> DataFrame:
     """One row per non-null key: the row with the greatest (or least) ``order_col``.
 
     Runs as a hash aggregate of ``max(struct(order_col, rest...))``, which Spark
     pre-aggregates on the map side, so a key repeated millions of times costs
     one partial row per partition before the shuffle.  Ties on ``order_col``
-    are broken by the remaining columns, which makes the pick deterministic and
+    are broken by ``then`` and the remaining columns, which makes the pick deterministic and
     lets exact repeats count once.
     """
-    rest = [c for c in df.columns if c not in key and c != order_col]
+    rest = [*then, *(c for c in df.columns if c not in (*key, order_col, *then))]
     packed = F.struct(F.col(order_col), *[F.col(c) for c in rest])
     agg = F.max(packed) if pick == "newest" else F.min(packed)
     kept = df.dropna(how="any", subset=key).groupBy(*key).agg(agg.alias("_row"))
@@ -211,26 +211,33 @@ WEATHER_KEY = ["forecast_timestamp", "location_name"]
 POSITION_KEY = ["planet_id", "location_name", "observation_timestamp"]
 
 
-def staged_weather_issues(forecast_raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Staged forecasts with the raw ``extracted_at`` of their issue."""
-    staged = staging.stage_weather(forecast_raw, settings, carry=("extracted_at",))
-    return staged.select(*LATEST_FORECAST_COLUMNS)
+def staged_weather_issues(forecast_raw: DataFrame, settings: Settings = DEFAULTS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Staged forecasts with the raw ``extracted_at`` of their issue, and further raw columns to ``carry``."""
+    staged = staging.stage_weather(forecast_raw, settings, carry=("extracted_at", *carry))
+    return staged.select(*LATEST_FORECAST_COLUMNS, *carry)
 
 
-def staged_position_fetches(positions_raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Staged positions with the raw ``extracted_at`` of their fetch."""
-    staged = staging.stage_positions(positions_raw, settings, carry=("extracted_at",))
-    return staged.select(*LATEST_POSITION_COLUMNS)
+def staged_position_fetches(positions_raw: DataFrame, settings: Settings = DEFAULTS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Staged positions with the raw ``extracted_at`` of their fetch, and further raw columns to ``carry``."""
+    staged = staging.stage_positions(positions_raw, settings, carry=("extracted_at", *carry))
+    return staged.select(*LATEST_POSITION_COLUMNS, *carry)
 
 
-def latest_forecasts(forecast_raw: DataFrame, settings: Settings = DEFAULTS, pick: str = "newest") -> DataFrame:
-    """The newest issue per (forecast_timestamp, location_name); ``pick="oldest"`` keeps the first."""
-    return newest_per_key(staged_weather_issues(forecast_raw, settings), WEATHER_KEY, "extracted_at", pick)
+def latest_forecasts(
+    forecast_raw: DataFrame, settings: Settings = DEFAULTS, pick: str = "newest", then: tuple[str, ...] = ()
+) -> DataFrame:
+    """The newest issue per (forecast_timestamp, location_name); ``pick="oldest"`` keeps the first.
+
+    Raw columns in ``then`` decide between issues of the same instant.
+    """
+    issues = staged_weather_issues(forecast_raw, settings, then)
+    return newest_per_key(issues, WEATHER_KEY, "extracted_at", pick, then).drop(*then)
 
 
-def latest_positions(positions_raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The newest fetch per (planet_id, location_name, observation_timestamp)."""
-    return newest_per_key(staged_position_fetches(positions_raw, settings), POSITION_KEY, "extracted_at")
+def latest_positions(positions_raw: DataFrame, settings: Settings = DEFAULTS, then: tuple[str, ...] = ()) -> DataFrame:
+    """The newest fetch per (planet_id, location_name, observation_timestamp); ``then`` as for forecasts."""
+    fetches = staged_position_fetches(positions_raw, settings, then)
+    return newest_per_key(fetches, POSITION_KEY, "extracted_at", then=then).drop(*then)
 
 
 def windows_from_current(
@@ -246,10 +253,14 @@ def windows_from_current(
 
 
 def observation_windows_latest(
-    forecast_raw: DataFrame, positions_raw: DataFrame, settings: Settings = DEFAULTS
+    forecast_raw: DataFrame, positions_raw: DataFrame, settings: Settings = DEFAULTS, then: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Observation table with one row per (planet_id, location_name, observation_time)."""
-    return windows_from_current(latest_forecasts(forecast_raw, settings), latest_positions(positions_raw, settings), settings)
+    """Observation table with one row per (planet_id, location_name, observation_time).
+
+    Raw columns in ``then`` decide between readings of the same instant.
+    """
+    weather = latest_forecasts(forecast_raw, settings, then=then)
+    return windows_from_current(weather, latest_positions(positions_raw, settings, then), settings)
 
 
 # Score explanations and what-if scoring.

@@ -317,3 +317,16 @@ def table_diff(old: DataFrame, new: DataFrame, columns) -> DataFrame:
 def rebuild_diff(previous: DataFrame, current: DataFrame) -> DataFrame:
     """Rows of the observation table that appeared or disappeared since the last publish."""
     return table_diff(previous, current, schemas.MART_COLUMNS)
+
+
+def window_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What happened to each window between two tables that are unique by body, site and time.
+
+    ``change`` is ``added``, ``removed`` or ``changed``: any column differs, nulls being equal to nulls.
+    """
+    values = [c for c in schemas.MART_COLUMNS if c not in MART_KEY]
+    side = lambda df, name: df.select(*MART_KEY, F.struct(*values).alias(name))
+    both = side(old, "_old").join(side(new, "_new"), MART_KEY, "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    shown = {"observation_score": "score", "visibility_category": "category"}
+    return both.select(*MART_KEY, change.alias("change"), *[F.col(f"_{x}.{c}").alias(f"{x}_{name}") for x in ("old", "new") for c, name in shown.items()])

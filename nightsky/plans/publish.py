@@ -1,10 +1,12 @@
 """Publishing runs: write the observation table and keep keyed current tables up to date.
 
 Every run builds its whole plan lazily first, so a missing input fails while
-the plan is analysed, before anything is written.  Tables are Parquet folders
-written with overwrite semantics; a table rebuilt by date is partitioned by
-that date and only the touched partitions are replaced (dynamic partition
-overwrite), so an incremental run rewrites days, not the whole history.
+the plan is analysed, before anything is written.  Tables that a run replaces
+whole are published as versions (:mod:`nightsky.plans.versions`), so a failed
+build leaves the old table in place; read them with :func:`read_published`.  A
+table kept by date is partitioned by that date and only the touched partitions
+are replaced (dynamic partition overwrite), so an incremental run rewrites
+days, not the whole history.
 """
 
 from __future__ import annotations
@@ -13,14 +15,14 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightsky import schemas
 from nightsky.config import DEFAULTS, FEEDS, Settings
 from nightsky.operators import mart, quality, reports, staging
-from nightsky.plans import workspace
+from nightsky.plans import versions, workspace
+from nightsky.plans.versions import publish_version, read_stored
 from nightsky.sources import landing
 from nightsky.sources.raw import BATCH_COLUMN, FIRST_LOAD, RawTables, scan_landed, table_path
 
@@ -56,14 +58,9 @@ def publish_table(df: DataFrame, dest: str, partition_by: str | None = None, onl
 
 
 def read_published(spark: SparkSession, dest: str, schema=None) -> DataFrame | None:
-    """The table stored at ``dest``, or None when the folder is missing or empty; any other failure is raised."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    try:
-        return reader.parquet(dest)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
+    """The table published at ``dest`` as it is now, or None when there is none; any other failure is raised."""
+    current = versions.read_version(spark, dest, schema=schema)
+    return versions.read_stored(spark, dest, schema) if current is None else current
 
 
 def start_raw_table(rows: DataFrame, dest: str) -> DataFrame:
@@ -77,7 +74,7 @@ def next_load(spark: SparkSession, dest: str) -> int:
 
     Fails for a table that is not partitioned by load, since Spark would no longer read its files beside the new ones.
     """
-    table = read_published(spark, dest)
+    table = read_stored(spark, dest)
     if table is None:
         return FIRST_LOAD
     if BATCH_COLUMN not in table.columns:
@@ -120,7 +117,7 @@ def check_published(
 def publish_dashboard(spark: SparkSession, raw_dir: str, dest: str, k: int = 3) -> DataFrame:
     """Publish the observation table once under ``dest`` and write the three dashboard tables from that copy.
 
-    All four tables are replaced whole.  Returns per (table, site) the rows stored and the times they span.
+    Each of the four tables becomes a new version.  Returns per (table, site) the rows stored and the times they span.
     """
     published = rebuild_mart(spark, raw_dir, f"{dest}/observation_windows", checks=False)
     tables = {
@@ -130,7 +127,7 @@ def publish_dashboard(spark: SparkSession, raw_dir: str, dest: str, k: int = 3)
     }
     stored = []
     for name, (rows, time) in tables.items():
-        counted = publish_table(rows, f"{dest}/{name}").groupBy(F.lit(name).alias("table_name"), "location_name")
+        counted = publish_version(rows, f"{dest}/{name}").groupBy(F.lit(name).alias("table_name"), "location_name")
         stored.append(counted.agg(F.count(F.lit(1)).alias("row_count"), F.min(time).alias("first_time"), F.max(time).alias("last_time")))
     return reduce(DataFrame.union, stored)
 
@@ -152,8 +149,8 @@ def rebuild_mart(
     """Transform-only run: rebuild the observation table from the raw tables in ``raw_dir``.
 
     The table is written in published order (a range-partitioned sort, so
-    each file covers a time range) and replaces whatever ``published_dir``
-    held.  With ``checks`` the fifteen assertions run over the published copy
+    each file covers a time range) and becomes the current version of the
+    table at ``published_dir``; a build that fails leaves the old one.  With ``checks`` the fifteen assertions run over the published copy
     afterwards and a failure raises :class:`DataQualityError`; the new table
     stays published either way.
     """
@@ -163,7 +160,7 @@ def rebuild_mart(
     positions = positions.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         windows = mart.order_windows(mart.build_windows(positions, staging.hourly_weather(weather), settings))
-        published = publish_table(windows, published_dir)
+        published = publish_version(windows, published_dir)
         if checks:
             failed = failed_assertions(weather, positions, published)
             if failed:
@@ -227,8 +224,8 @@ def full_refresh_run(
         scan_landed(spark, landed_src)
     elif transform or tests:
         _staged_layers(raw, settings, None)
-    if tests and not transform:
-        spark.read.schema(schemas.MART_SCHEMA).parquet(published_dir)
+    if tests and not transform and read_published(spark, published_dir) is None:
+        raise FileNotFoundError(f"no published table at {published_dir}")
 
     if extract:
         load_landed(spark, landed_src, raw_dir)
@@ -236,7 +233,7 @@ def full_refresh_run(
     failed = []
     if transform:
         rebuild_mart(spark, raw_dir, published_dir, checks=False, settings=settings)
-    published = spark.read.schema(schemas.MART_SCHEMA).parquet(published_dir) if transform or tests else None
+    published = read_published(spark, published_dir, schemas.MART_SCHEMA) if transform or tests else None
     if tests:
         failed = failed_assertions(*_staged_layers(raw, settings, None), published)
         n_failed = len(failed)
@@ -297,7 +294,7 @@ def rebuild_mart_dates(
     """
     raw = RawTables(spark, raw_dir)
     forecast, positions = raw.forecast(), raw.celestial_bodies()
-    existing = read_published(spark, published_dir)
+    existing = read_stored(spark, published_dir)
     dates = None if since is None or existing is None else touched_dates(forecast, positions, since, settings)
     rows = windows_on_dates(forecast, positions, dates, settings)
     return publish_table(rows, published_dir, partition_by="observation_date", only_touched=dates is not None)
@@ -306,13 +303,19 @@ def rebuild_mart_dates(
 # Keyed current tables.
 
 
-def merge_newest(current: DataFrame | None, batch: DataFrame, key: list[str], order_col: str = "extracted_at") -> DataFrame:
+def merge_newest(
+    current: DataFrame | None, batch: DataFrame, key: list[str], order_col: str = "extracted_at", keep_current: bool = True
+) -> DataFrame:
     """Per non-null key, the row with the greatest ``order_col`` over ``current`` and ``batch``.
 
     On equal ``order_col`` the current row wins, then the batch's own tie rule
-    of :func:`nightsky.operators.mart.newest_per_key` applies.
+    of :func:`nightsky.operators.mart.newest_per_key` applies.  Without
+    ``keep_current`` only that rule applies, so batches may come in any order.
     """
     cols = batch.columns
+    if not keep_current:
+        rows = batch if current is None else current.select(*cols).unionByName(batch)
+        return mart.newest_per_key(rows, key, order_col)
     tagged = batch.select(*cols, F.lit(0).alias("_current"))
     if current is not None:
         tagged = current.select(*cols, F.lit(1).alias("_current")).unionByName(tagged)
@@ -333,7 +336,7 @@ def on_days(table: DataFrame, date_col: str, days: list) -> DataFrame:
 
 
 def upsert_current(
-    spark: SparkSession, table_dir: str, batch: DataFrame, key: list[str], date_of: str, date_col: str
+    spark: SparkSession, table_dir: str, batch: DataFrame, key: list[str], date_of: str, date_col: str, keep_current: bool = True
 ) -> DataFrame:
     """Merge ``batch`` into the keyed table at ``table_dir``, partitioned by ``date_col``.
 
@@ -344,11 +347,11 @@ def upsert_current(
     """
     workspace.shared_dir(spark)
     batch = batch.dropna(how="any", subset=key).withColumn(date_col, F.to_date(date_of))
-    existing = read_published(spark, table_dir)
+    existing = read_stored(spark, table_dir)
     current = None
     if existing is not None:
         current = on_days(existing, date_col, touched_days(batch, date_col)).select(*batch.columns)
-    merged = merge_newest(current, batch, key).checkpoint(eager=True)
+    merged = merge_newest(current, batch, key, keep_current=keep_current).checkpoint(eager=True)
     return publish_table(merged, table_dir, partition_by=date_col, only_touched=existing is not None)
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from nightsky import schemas
 from nightsky.config import DEFAULTS, FEEDS, Settings
 from nightsky.operators import mart, staging
-from nightsky.plans import publish
+from nightsky.plans import publish, versions
 from nightsky.sources import landing
 from nightsky.sources.raw import BATCH_COLUMN, scan_celestial, scan_forecast, table_path
 
@@ -102,7 +102,7 @@ def _batch_rows(dest: str, batch_id: int, written: DataFrame) -> DataFrame:
     """The rows one batch wrote to ``dest``, read back from its partition (no second parse)."""
     session = written.sparkSession
     schema = T.StructType([*written.schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-    table = publish.read_published(session, dest, schema)
+    table = versions.read_stored(session, dest, schema)
     if table is None:
         return session.createDataFrame([], written.schema)
     return table.where(F.col(BATCH_COLUMN) == F.lit(batch_id)).select(*written.columns)
@@ -114,7 +114,7 @@ def load_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     feeds = spark.createDataFrame([(f,) for f in FEEDS], "feed string")
     parts = []
     for feed in FEEDS:
-        df = publish.read_published(spark, paths[feed])
+        df = versions.read_stored(spark, paths[feed])
         if df is not None:
             parts.append(df.select(F.lit(feed).alias("feed")))
     out = feeds
@@ -123,7 +123,7 @@ def load_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
         out = out.join(loaded.groupBy("feed").agg(F.count(F.lit(1)).alias("loaded_rows")), "feed", "left")
     else:
         out = out.withColumn("loaded_rows", F.lit(None).cast("long"))
-    quarantine = publish.read_published(spark, paths["quarantine"])
+    quarantine = versions.read_stored(spark, paths["quarantine"])
     if quarantine is not None:
         out = out.join(quarantine.groupBy("feed").agg(F.count(F.lit(1)).alias("quarantined_lines")), "feed", "left")
     else:
@@ -164,7 +164,7 @@ def stream_latest_forecasts(
         publish.upsert_current_forecasts(batch.sparkSession, table_dir, rows, settings)
 
     _run(landed_stream(spark, landing_dir, max_files_per_trigger), merge, checkpoint_dir)
-    table = publish.read_published(spark, table_dir)
+    table = versions.read_stored(spark, table_dir)
     if table is None:
         return spark.createDataFrame([], CURRENT_FORECAST_SCHEMA)
     return table.select(*mart.LATEST_FORECAST_COLUMNS)
@@ -178,7 +178,7 @@ def refresh_new_arrivals(
     stream_landed_to_raw(spark, landing_dir, raw_dir, checkpoint_dir, max_files_per_trigger)
     forecast, positions = read_raw(spark, raw_dir)
     windows = mart.order_windows(mart.observation_windows_latest(forecast, positions, settings))
-    return publish.publish_table(windows, published_dir)
+    return versions.publish_version(windows, published_dir)
 
 
 # Alerts.
@@ -237,11 +237,11 @@ def stream_high_score_alerts(
         rebuilt = windows_with_arrival(weather_on, positions_on, settings).withColumn(
             "observation_date", F.to_date("observation_time")
         )
-        existing = publish.read_published(session, windows_dir)
+        existing = versions.read_stored(session, windows_dir)
         publish.publish_table(rebuilt, windows_dir, partition_by="observation_date", only_touched=existing is not None)
 
     _run(landed_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir)
-    current = publish.read_published(spark, windows_dir)
+    current = versions.read_stored(spark, windows_dir)
     if current is None:
         return spark.createDataFrame([], schemas.MART_SCHEMA).withColumn("alerted_at", F.lit(None).cast("timestamp"))
     high = F.col("observation_score") > F.lit(float(settings.high_score_threshold))

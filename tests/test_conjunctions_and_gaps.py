@@ -77,4 +77,4 @@ def test_checks_read_the_published_copy_and_leave_it(spark, tmp_path):
     assert [(r["assertion"], r["failures"]) for r in failed] == [(13, 2)]
     with pytest.raises(publish.DataQualityError):
         publish.check_published(spark, raw, published, fail_run=True)
-    assert sorted(map(str, spark.read.parquet(published).collect())) == before
+    assert sorted(map(str, publish.read_published(spark, published).collect())) == before

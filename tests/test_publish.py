@@ -7,7 +7,6 @@ from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from nightsky import schemas
@@ -42,7 +41,7 @@ def test_rebuild_with_checks_raises_after_publishing(spark, tables, tmp_path):
     with pytest.raises(publish.DataQualityError) as err:
         publish.rebuild_mart(spark, tables, dest)
     assert 8 in [f[0] for f in err.value.failed]
-    assert spark.read.parquet(dest).count() == jobs.observation_windows(spark, tables).count()
+    assert publish.read_published(spark, dest).count() == jobs.observation_windows(spark, tables).count()
 
 
 def test_missing_input_fails_before_writing(spark, tmp_path):
@@ -61,11 +60,11 @@ def test_full_refresh_switches(spark, tables, tmp_path, monkeypatch):
     def run(**switches):
         return publish.full_refresh_run(spark, source, raw_dir, dest, reports, **switches).first()
 
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         run(transform=False)
     assert not os.path.exists(raw_dir) and not os.path.exists(reports)
     row = run(tests=False)
-    loaded = spark.read.parquet(dest)
+    loaded = publish.read_published(spark, dest)
     rows, high = loaded.count(), loaded.where(F.col("observation_score") > 75).count()
     assert tuple(row) == (rows, high, None)
     with pytest.raises(publish.DataQualityError):
