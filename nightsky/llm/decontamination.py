@@ -44,7 +44,7 @@ class Items:
 
 
 def hash_items(ids: list, texts: list[str | None]) -> Items:
-    """Hash the items; one with fewer than ``SEED_WORDS`` words has no run and is found nowhere."""
+    """Hash the items; one with fewer than ``SEED_WORDS`` words has no run and is only found as a whole text."""
     words, runs, item, place = [], [], [], []
     for i, text in enumerate(texts):
         data, offsets = wordhash.text_buffers(pa.array([text], pa.string()))
@@ -111,8 +111,14 @@ def _can_score(found: np.ndarray, words: wordhash.Words, items: Items, length: n
 def search(texts: pa.Array, items: Items) -> Iterator[tuple[int, int, float]]:
     """Row, item number and score of every item found in a text column, each pair once."""
     length = np.array([len(x) for x in items.words], dtype=np.int64)
+    short: dict[bytes, list[int]] = {}
+    for number in np.flatnonzero((length > 0) & (length < SEED_WORDS)):
+        short.setdefault(items.words[number].tobytes(), []).append(int(number))
     for row, _, data, offsets in wordhash.text_slices(texts):
         words = wordhash.hash_words(data, offsets)
+        for brief in np.flatnonzero(np.diff(words.first) < SEED_WORDS) if short else ():
+            for number in short.get(words.hashes[words.first[brief] : words.first[brief + 1]].tobytes(), ()):
+                yield row + int(brief), number, 1.0
         at, text, spot = _seed_spots(words.hashes, words.first, items.runs)
         entry, hit = _ranges(spot, np.searchsorted(items.runs, items.runs[spot], side="right") - spot)
         item = items.item[entry]
@@ -147,7 +153,8 @@ def find_leaks(
 ) -> DataFrame:
     """``id_column``, ``item_id`` and ``score`` (share of the item that aligns) for each item found in a text.
 
-    Null and empty texts hold nothing, and items of fewer than ``SEED_WORDS`` words are not searched.
+    Null and empty texts hold nothing.  Items of fewer than ``SEED_WORDS`` words are everyday phrases: they are
+    found only in texts that say nothing else.
     Repeated rows are each reported, and an item that stands twice in one text is reported once, at its best.
     """
     schema = documents.select(id_column).schema.add("item_id", benchmark.schema[item_id].dataType).add("score", "double")

@@ -44,12 +44,18 @@ class LanguageFilter:
     false_share: np.ndarray
 
 
-def ngrams(data: np.ndarray) -> np.ndarray:
-    """The n-gram that starts at each byte, as a number; ASCII case is ignored and other signs are blanks."""
-    n = max(len(data) - NGRAM_BYTES + 1, 0)
-    letters, grams = _LETTER[data], np.zeros(n, dtype=np.uint64)
+def ngrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The n-gram that starts at each byte of some texts, as a number; each text is followed by blanks.
+
+    ASCII case is ignored and other signs are blanks.
+    """
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    place = np.arange(len(data)) + text * (NGRAM_BYTES - 1)
+    letters = np.full(len(data) + (len(offsets) - 1) * (NGRAM_BYTES - 1), 32, dtype=np.uint64)
+    letters[place] = _LETTER[data]
+    grams = np.zeros(len(data), dtype=np.uint64)
     for i in range(NGRAM_BYTES):
-        grams = (grams << np.uint64(8)) | letters[i : i + n]
+        grams = (grams << np.uint64(8)) | letters[place + i]
     return grams
 
 
@@ -84,9 +90,9 @@ def fit_languages(documents: DataFrame, text: str = "text", lang: str = "lang",
         for batch in batches:
             names = batch.column("lang").to_pylist()
             for row, _, data, offsets in wordhash.text_slices(batch.column("text")):
-                grams = ngrams(data)
+                grams = ngrams(data, offsets)
                 owner = np.array([number[names[row + i]] for i in range(len(offsets) - 1)], dtype=np.int64)
-                owner = np.repeat(owner, np.diff(offsets))[: len(grams)]
+                owner = np.repeat(owner, np.diff(offsets))
                 for bit in np.unique(owner):
                     own, times = np.unique(grams[owner == bit], return_counts=True)
                     columns = [pa.array(np.full(len(own), bit)), pa.array(own.view(np.int64)), pa.array(times)]
@@ -122,8 +128,7 @@ def identify(texts: pa.Array, model: LanguageFilter) -> tuple[list[str], np.ndar
         for i in np.flatnonzero(lettered & ~ascii_letters):
             lettered[i] = any(c.isalpha() for c in data[offsets[i] : offsets[i + 1]].tobytes().decode("utf-8"))
         if model.languages and n:
-            padded = np.concatenate((data, np.full(NGRAM_BYTES - 1, 32, dtype=np.uint8)))
-            first, second = _slots(ngrams(padded))
+            first, second = _slots(ngrams(data, offsets))
             masks = np.pad(model.slots[:, first] & model.slots[:, second], ((0, 0), (0, 1)))
             length = np.maximum(np.diff(offsets), 1)
             counts = np.stack([np.add.reduceat(_has(masks, i), offsets[:-1]) for i in range(len(model.languages))]).astype(float)

@@ -28,9 +28,9 @@ def _weigh(sources: DataFrame, weights: tuple[float, ...], share: float, max_rep
     before, rest = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
     budget = share * F.sum("source_size").over(Window.partitionBy())
     fair = (budget - F.coalesce(F.sum("limit").over(before), F.lit(0))) / F.sum("weight").over(rest)
-    sources = sources.withColumn("fair", fair)
+    sources = sources.withColumn("fair", fair).withColumn("turn", F.row_number().over(order))
     # The first source, by level, that its fair share does not fill sets the share of all later ones.
-    level = F.min(F.when(F.col("fair") < F.col("level"), F.struct("level", "fair"))).over(Window.partitionBy())["fair"]
+    level = F.min(F.when(F.col("fair") < F.col("level"), F.struct("turn", "fair"))).over(Window.partitionBy())["fair"]
     target = F.least(F.col("limit").cast("double"), F.coalesce(level * F.col("weight"), F.col("limit").cast("double")))
     return sources.select("source", "source_size", target.alias("target"))
 
@@ -58,8 +58,9 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...], share: float, max_rep
     order = Window.partitionBy("source", "part").orderBy(place, "size")
     total = F.col("before") + F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))
     cuts = inside.withColumn("total", total).where("2 * total - size <= 2 * rest").groupBy("source").agg(F.max(place).alias("cut"))
-    edge = last.select("source", _place(F.shiftleft(F.col("part"), 64 - RANGE_BITS)).alias("edge"))
-    cuts = edge.alias("e").join(cuts.alias("c"), F.expr("e.source <=> c.source"), "left").select("e.source", F.coalesce("cut", F.col("edge") - 1).alias("cut"))
+    # Where no document of the range is taken, the cut lies before it.  There is no key before the first range: no cut.
+    edge = last.select("source", F.when(F.col("part") > 0, _place(F.shiftleft(F.col("part"), 64 - RANGE_BITS)) - 1).alias("edge"))
+    cuts = edge.alias("e").join(cuts.alias("c"), F.expr("e.source <=> c.source"), "left").select("e.source", F.coalesce("cut", "edge").alias("cut"))
     return checkpointed(
         sources.alias("s").join(cuts.alias("c"), F.expr("s.source <=> c.source"), "left").select("s.source", "source_size", "target", "epochs", "cut")
     )
@@ -88,7 +89,8 @@ def mixed_sizes(
     Sources in code-point order, null last, take ``weights`` in turn.  Together they get ``share`` times all
     words, none more than ``max_repeats`` times its own.  A document is taken whole, and once more or less
     than its neighbours in the order, so a source's sum misses its target by half a document at most.
-    Null and empty texts have size 0.  Repeated rows share a key and are taken alike.  Reruns agree.
+    Repeated rows (same id and text) share a key and are taken alike: together they count as one document.
+    Null and empty texts have size 0.  Reruns agree.
     """
     sized = _sized(documents, id_column, text, source, seed)
     plan = broadcast_if_small(plan_mix(sized, weights, share, max_repeats))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from nightsky.llm.columns import BLANK, WORD, let
 from nightsky.plans.workspace import checkpointed
 
-#: Texts on which cost and rejections of the rules are estimated.
+#: Cost and rejections of the rules are estimated on a random sample of about this many texts.
 SAMPLE_TEXTS = 1_000
 REPEAT_WINDOW = 5
 
@@ -87,12 +87,16 @@ RULES = (
 
 def order_rules(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> list[Rule]:
     """The rules by rejected texts per second of work on a sample, best first."""
-    sample = checkpointed(documents.select(F.coalesce(text, F.lit("")).alias("text")).limit(SAMPLE_TEXTS))
+    share = min(1.0, SAMPLE_TEXTS / max(documents.count(), 1))
+    sample = checkpointed(documents.select(F.coalesce(text, F.lit("")).alias("text")).sample(share, seed=7))
     gain = {}
     for rule in rules:
-        started = perf_counter()
-        rejected = sample.agg(F.count_if(rule.rejects(F.col("text")))).first()[0]
-        gain[rule.name] = rejected / (perf_counter() - started)
+        times = []
+        for _ in range(2):  # the first run also compiles the rule
+            started = perf_counter()
+            rejected = sample.agg(F.count_if(rule.rejects(F.col("text")))).first()[0]
+            times.append(perf_counter() - started)
+        gain[rule.name] = rejected / min(times)
     return sorted(rules, key=lambda rule: -gain[rule.name])
 
 
@@ -114,12 +118,13 @@ def quality_report(documents: DataFrame, id_column: str = "doc_id", text: str =
     whole = F.col("_text")
     rows = rows.select(
         id_column,
+        "_text",
         count_words(whole).alias("n_words"),
         count_word_chars(whole).alias("word_chars"),
         count_symbols(whole).alias("n_symbols"),
         count_repeated_lines(whole).alias("n_dup_lines"),
         count_repeated_words(whole).alias("n_repeat_words"),
-        passes(whole, rules).alias("_passes"),
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return rows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & F.col("_passes")).drop("_passes")
+    kept = F.when(F.col("base_failed"), False).otherwise(passes(whole, rules))
+    return rows.withColumn("base_failed", failed).withColumn("kept", kept).drop("_text")

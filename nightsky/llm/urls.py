@@ -110,7 +110,9 @@ def host_reputations(pages: DataFrame, outcomes: DataFrame, page_id: str = "page
     above = _shrink(hosts.groupBy("suffix", "domain").agg(*sums).join(above, "suffix")).select("suffix", "domain", F.col("mean").alias("parent"))
     judged = _shrink(hosts.join(above, ["suffix", "domain"]))
     bound = F.col("mean") - BOUND_DEVIATIONS * F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))
-    verdict = F.when(F.col("bound") > TIMES_AVERAGE * average, "block").otherwise("allow")
+    # Where most pages are bad, halfway to 1 is far enough above the average.
+    limit = min(TIMES_AVERAGE * average, (1 + average) / 2)
+    verdict = F.when(F.col("bound") > limit, "block").otherwise("allow")
     return judged.withColumn("bound", bound).withColumn("verdict", verdict).select("host", "pages", "bad", "mean", "bound", "verdict")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from nightsky.llm import decontamination
@@ -61,6 +62,12 @@ def test_long_passage_of_a_longer_item(spark):
     assert sorted(r["doc_id"] for r in found) == [0, 1, 2] and all(0.4 <= r["score"] < 0.5 for r in found)
 
 
+def test_short_items_are_found_as_whole_texts():
+    items = decontamination.hash_items([7, 8, 9], ["Too short", "yes", prose("item", 30)])
+    texts = pa.array(["too  SHORT", "it is too short", "yes", None, "", f"well {prose('item', 30)}"])
+    assert [*decontamination.search(texts, items)] == [(0, 0, 1.0), (2, 1, 1.0), (5, 2, 1.0)]
+
+
 def test_odd_rows(spark):
     rows, items = odd_documents(spark), spark.createDataFrame([(1, prose(1, 40)), (None, prose(1, 40)), (2, None)], ITEMS)
     found = sorted((r["doc_id"], r["item_id"] or 0) for r in decontamination.find_leaks(rows, items).collect())

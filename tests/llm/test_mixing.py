@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from nightsky.llm import mixing
 from nightsky.llm.mixing import mixed_documents, mixed_sizes
 from tests.llm.samples import SCHEMA, odd_documents, prose
 
@@ -50,6 +51,14 @@ def test_documents_repeat_as_their_words_are_taken(spark):
     assert {r["doc_id"]: r["taken"] // 20 for r in mixed_sizes(rows).collect() if r["taken"]} == repeats
 
 
+def test_no_document_fits_in_the_first_range(spark, monkeypatch):
+    # Each source has one document and a target below half of it; half of the keys are in the first of two ranges.
+    monkeypatch.setattr(mixing, "RANGE_BITS", 1)
+    rows = spark.createDataFrame([(i, "word " * 10, "en", f"s{i}", 0) for i in range(30)], SCHEMA)
+    found = mixed_sizes(rows, weights=(1,), share=0.4).collect()
+    assert len(found) == 30 and {r["taken"] for r in found} == {0}
+
+
 def test_odd_rows(spark):
     rows = odd_documents(spark)
     found = mixed_sizes(rows).collect()

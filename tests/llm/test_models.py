@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from nightsky.llm.language import UNKNOWN, fit_languages, language
+from nightsky.llm.language import SLOTS, UNKNOWN, LanguageFilter, fit_languages, identify, language
 from nightsky.llm.toxicity import fit_toxicity, toxicity
 from tests.llm.samples import SCHEMA, documents, odd_documents, prose
 
@@ -16,6 +18,9 @@ LABELS = "doc_id long, toxic int"
 INSULTS = ("grobnik", "flurbag", "snivvet")
 ENDINGS = {"aa": ("ova", "ind", "ell"), "bb": ("ski", "thu", "oor"), "cc": ("ñez", "ção", "ijn")}
 
+#: A filter with random bits, so that every n-gram counts for some language.
+MODEL = LanguageFilter(["aa", "bb", "cc"], np.random.default_rng(2).integers(0, 8, (1, SLOTS), dtype=np.uint64), np.full(3, 0.25))
+
 
 def sentences(seed, toxic):
     pick = random.Random(seed)
@@ -46,6 +51,15 @@ def test_long_clean_text_is_not_toxic(spark, toxic_texts):
     assert dict(found)[0] < 0.01 and dict(found)[1] >= 0.5
 
 
+def test_a_mostly_clean_word_still_ranks_texts(spark):
+    # "dubious" stands in 80 of 800 texts, a third of them toxic; one text in 30 is toxic besides.
+    texts = [f"{prose(i, 12)} {'dubious' if i % 10 == 0 else ''}." for i in range(800)]
+    labels = spark.createDataFrame([(i, int(i % 30 == 0 or i % 30 == 7)) for i in range(800)], LABELS)
+    new = documents(spark, [prose("new", 12), f"{prose('new', 12)} dubious"])
+    plain, hinted = (r[0] for r in new.orderBy("doc_id").select(toxicity("text", fit_toxicity(documents(spark, texts), labels))["score"]).collect())
+    assert plain < 0.1 < hinted < 0.5
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(1, 0), (2, 0)], 0), ([(1, 1), (2, 1)], 1)])
 def test_labels_of_one_kind(spark, toxic_texts, labels, score):
     model = fit_toxicity(toxic_texts, spark.createDataFrame(labels, LABELS))
@@ -66,6 +80,16 @@ def test_languages_of_new_texts(spark):
     assert all(0 <= r["l"]["score"] <= 1 for r in found)
 
 
+def test_a_prediction_follows_from_the_text_alone():
+    alone = [identify(pa.array([t]), MODEL) for t in ("baova", "kethu")]
+    for order in (["baova", "kethu"], ["kethu", "baova"], ["baova", "", None, "kethu"]):
+        names, scores = identify(pa.array(order), MODEL)
+        for name, score, text in zip(names, scores, order):
+            if text:
+                own = alone[text == "kethu"]
+                assert (name, score) == (own[0][0], own[1][0])
+
+
 def test_many_languages_some_with_one_short_text(spark):
     # Each made-up language has syllables of its own; "l0" to "l9" have one training text.
     letters = random.Random("letters")

@@ -36,6 +36,13 @@ def test_hosts_borrow_from_their_domain_and_suffix(spark):
     assert found["one.net"]["bad"] == found["one.net"]["pages"] == 1 and found["one.net"]["verdict"] == "allow"
 
 
+def test_a_wholly_bad_host_is_blocked_where_most_pages_are_bad(spark):
+    rows = [(f"http://h{i % 50}.org/{i}", int(i % 50 < 10 or i % 9 > 0)) for i in range(5000)]
+    pages = spark.createDataFrame([(i, r[0]) for i, r in enumerate(rows)], PAGES)
+    found = urls.host_reputations(pages, spark.createDataFrame([(i, r[1]) for i, r in enumerate(rows)], OUTCOMES)).collect()
+    assert {r["host"] for r in found if r["verdict"] == "block"} == {f"h{i}.org" for i in range(10)}
+
+
 def test_names_under_a_shared_suffix_are_judged_apart(spark):
     rows = [(f"http://h{i}.bad.{s}/", 1) for s in ("com.cn", "pages.dev") for i in range(200)]
     rows += [(f"http://www.fine{i}.{s}/", 0) for s in ("com.cn", "pages.dev") for i in range(600)]
