@@ -64,9 +64,12 @@ def stage_positions(
     settings: Settings = DEFAULTS,
     loaded_at: datetime | None = None,
     carry: tuple[str, ...] = (),
+    instant: str | None = None,
 ) -> DataFrame:
     """One staged row per cell of every non-Earth batch.
 
+    ``instant`` names a column to add that holds the position's time as an instant.
+
     The Earth filter runs on the raw column, so Catalyst pushes it into the
     Parquet scan before any JSON is parsed; the site is cleaned once per batch,
     before the cells are exploded.
@@ -89,6 +92,7 @@ def stage_positions(
         F.col("cell.extraInfo.phase.string").alias("moon_phase_name"),
         stamp_loaded_at(loaded_at).alias("loaded_at"),
         *[F.col(c) for c in carry],
+        *([timefns.parse_instant_text(F.col("cell.date")).alias(instant)] if instant else []),
     )
 
 

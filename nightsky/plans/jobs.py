@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nightsky.config import DEFAULTS
-from nightsky.operators import feeds, mart, quality, reports, sky, staging
-from nightsky.plans import publish, workspace
+from nightsky.operators import feeds, mart, quality, reports, sky, staging, tracks
+from nightsky.plans import profiles, publish, workspace
 from nightsky.sources import landing
 from nightsky.sources.raw import RawTables
 
@@ -298,6 +298,24 @@ def forecast_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.forecast_coverage(_raw(spark, tables_dir).forecast())
 
 
+def weather_at_position_time(spark: SparkSession, tables_dir: str, max_span: float = 6) -> DataFrame:
+    """Each position with the weather at its own instant, between forecasts at most ``max_span`` hours apart."""
+    raw = _raw(spark, tables_dir)
+    return tracks.weather_at_position_time(raw.forecast(), raw.celestial_bodies(), max_span)
+
+
+def rise_and_set_times(spark: SparkSession, tables_dir: str, max_gap: float = 3) -> DataFrame:
+    """When each body rises, stands highest and sets at each site, from positions at most ``max_gap`` hours apart."""
+    return tracks.rise_and_set_times(_raw(spark, tables_dir).celestial_bodies(), max_gap)
+
+
+def quality_profile_for_dates(spark: SparkSession, tables_dir: str, from_date: str = "2024-02-01", to_date: str = "2024-02-29") -> DataFrame:
+    """Profile of the observation table's measures over a span of dates, from summaries stored per date."""
+    dest = workspace.run_dir(spark, "date_summaries")
+    profiles.store_summaries(_windows(spark, tables_dir), dest)
+    return profiles.profile_for_dates(spark, dest, from_date, to_date)
+
+
 def missing_data_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time ranges in which a site has data in one feed only, to be fetched again for the other."""
     raw = _raw(spark, tables_dir)
