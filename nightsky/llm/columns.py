@@ -18,6 +18,29 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+#: Running values are worked out in blocks of this many, so a long array is never copied once per element.
+BLOCK = 128
+
+
+def blocks(values: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` elements, in order; an empty one gives one empty block."""
+    starts = lambda v: F.sequence(F.lit(0), F.floor((F.greatest(F.size(v), F.lit(1)) - 1) / BLOCK).cast("int"))
+    return let(values, lambda v: F.transform(starts(v), lambda b: F.slice(v, b * BLOCK + 1, F.lit(BLOCK))))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array, ``combine`` over it and all before it (``combine`` as a sum or a maximum)."""
+    longer = lambda done, x: F.concat(done, F.array(F.coalesce(combine(F.try_element_at(done, F.lit(-1)), x), x)))
+    along = lambda some: F.aggregate(some, F.array().cast("array<bigint>"), longer)
+
+    def joined(parts: Column) -> Column:
+        before = along(F.transform(parts, lambda p: F.try_element_at(p, F.lit(-1))))
+        carry = lambda ends: F.transform(parts, lambda p, i: F.transform(p, lambda x: F.when(i == 0, x).otherwise(combine(F.get(ends, i - 1), x))))
+        return F.flatten(let(before, carry))
+
+    return let(F.transform(blocks(values), along), joined)
+
+
 def broadcast_if_small(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast when ``rows`` has at most ``most`` rows; pass stored rows, as it counts them."""
     return F.broadcast(rows) if rows.count() <= most else rows

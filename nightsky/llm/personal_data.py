@@ -10,11 +10,12 @@ placeholder and words above ``REMOVE_FROM`` are cut out, wherever they occur.
 from __future__ import annotations
 
 from functools import partial
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightsky.llm.columns import broadcast_if_small, let
+from nightsky.llm.columns import blocks, broadcast_if_small, let, running
 from nightsky.plans.workspace import checkpointed
 
 #: Protected kinds in report order.  Possessive quantifiers keep matching linear on long runs of one character.
@@ -63,17 +64,10 @@ def matches(text: Column, kind: Column | str, pattern: Column) -> Column:
     kind = F.lit(kind) if isinstance(kind, str) else kind
 
     def place(values: Column) -> Column:
-        gaps = F.transform(F.split(text, pattern, -1), F.length)
-        empty = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPANS).alias("spans"))
-
-        def step(done: Column, pair: Column) -> Column:
-            start = done["at"] + pair["gap"]
-            end = start + F.length(pair["value"])
-            span = F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-            return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-
-        pairs = F.zip_with(F.slice(gaps, 1, F.size(values)), values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-        return F.aggregate(pairs, empty, step, lambda done: done["spans"])
+        gaps = F.slice(F.transform(F.split(text, pattern, -1), F.length), F.lit(1), F.size(values))
+        ends = running(F.zip_with(gaps, values, lambda gap, v: (gap + F.length(v)).cast("long")), add)
+        span = lambda end, v: F.struct(kind.alias("kind"), (end - F.length(v)).alias("start"), end.alias("end"), v.alias("value"))
+        return F.zip_with(ends, values, span)
 
     return let(F.regexp_extract_all(text, pattern, F.lit(0)), lambda v: F.when(F.size(v) > 0, place(v)).otherwise(F.array().cast(_SPANS)))
 
@@ -93,8 +87,9 @@ def _sentences(text: Column) -> Column:
 
     def around(parts: Column) -> Column:
         def one(part: Column, i: Column) -> Column:
-            before = F.slice(parts, F.greatest(i - NEAR_SENTENCES, F.lit(0)) + 1, F.least(i, F.lit(NEAR_SENTENCES)))
-            before, after = (F.array_join(x, "\n") for x in (before, F.slice(parts, i + 2, F.lit(NEAR_SENTENCES))))
+            # Single elements, as a slice would copy the whole list of sentences for each of them.
+            before = F.concat_ws("\n", *(F.get(parts, i - n) for n in range(NEAR_SENTENCES, 0, -1)))
+            after = F.concat_ws("\n", *(F.get(parts, i + n) for n in range(1, NEAR_SENTENCES + 1)))
             near = F.concat_ws("\n", F.right(before, F.lit(NEAR_CHARS)), part, F.left(after, F.lit(NEAR_CHARS)))
             return F.when(part.rlike("[0-9@]"), F.struct(part.alias("sentence"), near.alias("near")))
 
@@ -110,8 +105,9 @@ def revealing_terms(texts: DataFrame) -> DataFrame:
     """
     total = texts.count()
     sentences = texts.where("text rlike '[0-9@]'").select(F.inline(_sentences(F.col("text"))))
-    spotted = checkpointed(sentences.select("near", protected_spans(F.col("sentence"))["value"].alias("values")).where("size(values) > 0"))
-    around = spotted.select("near", F.xxhash64("near").alias("surroundings"), F.explode("values").alias("value"))
+    values = protected_spans(F.col("sentence"))["value"].alias("values")
+    spotted = checkpointed(sentences.select("near", F.xxhash64("near").alias("surroundings"), values).where("size(values) > 0"))
+    around = spotted.select("near", "surroundings", F.explode("values").alias("value"))
     # Most values are rare and drop out here, before their sentences are cut into words.
     values = around.groupBy("value").agg(F.count("*").alias("entity_count"), F.countDistinct("surroundings").alias("times"))
     values = checkpointed(values.where(F.col("times") >= MIN_SURROUNDINGS).drop("times"))
@@ -130,18 +126,22 @@ def revealing_terms(texts: DataFrame) -> DataFrame:
 
 def _redact(text: Column, spans: Column) -> Column:
     """The text with protected values and revealing terms replaced; overlapping spans are cut out together, under the first one's mask."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
+    mask = lambda kind: F.when(kind == "removed", "").otherwise(F.concat(F.lit("["), F.upper(kind), F.lit("]")))
+    cut = lambda whole, start, end: F.substring(whole, (start + 1).cast("int"), (end - start).cast("int"))
+
+    def masked(some: Column) -> Column:
+        """Some neighbouring spans, each with the text before it; that stretch is cut out first, so the whole text is not read per span."""
+        begin, end = F.get(some, F.lit(0))["after"], F.try_element_at(some, F.lit(-1))["start"]
+        piece = lambda near: lambda s: F.when(s["start"] >= s["after"], F.concat(cut(near, s["after"] - begin, s["start"] - begin), mask(s["kind"])))
+        return let(cut(text, begin, F.greatest(begin, end)), lambda near: F.array_join(F.transform(some, piece(near)), ""))
 
-    def step(done: Column, span: Column) -> Column:
-        kept = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        mask = F.when(span["kind"] == "removed", "").otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
-        new = F.struct(span["end"].alias("at"), F.concat(done["text"], kept, mask).alias("text"))
-        longer = F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["text"].alias("text"))
-        return F.when(span["start"] < done["at"], longer).otherwise(new)
+    def replaced(spans: Column) -> Column:
+        return let(running(spans["end"], F.greatest), lambda reach: F.concat(F.array_join(F.transform(blocks(placed(spans, reach)), masked), ""), rest(reach)))
 
+    placed = lambda spans, reach: F.transform(spans, lambda s, i: F.struct(s["start"].alias("start"), F.coalesce(F.get(reach, i - 1), F.lit(0)).alias("after"), s["kind"].alias("kind")))
+    rest = lambda reach: F.substring(text, (F.try_element_at(reach, F.lit(-1)) + 1).cast("int"), F.lit(2**31 - 1))
     by_place = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    rest = lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.lit(2**31 - 1)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(by_place, start, step, rest))
+    return F.when(F.size(spans) == 0, text).otherwise(let(by_place, replaced))
 
 
 def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:

@@ -73,6 +73,16 @@ def test_overlapping_values_are_masked_to_the_last_character(spark):
     assert [masked[i] for i in range(3)] == ["from [IP] paid", "[PHONE]", "a [PHONE] b [IP] c"]
 
 
+def test_text_with_very_many_values(spark):
+    # Made up for the test: a hundred thousand addresses in one text, one to a line.
+    text = "\n".join(f"to user{i}@mail.example now" for i in range(100_000))
+    row = personal_data.personal_data_report(documents(spark, [text, "none"])).where("doc_id = 0").first()
+    assert row["n_email"] == 100_000
+    assert row["spans"] == ",".join(f"email:{m.start()}:{m.end()}" for m in re.finditer(PATTERNS["email"], text))
+    masked = personal_data.without_personal_data(documents(spark, [text])).first()["text"]
+    assert masked == "\n".join(["to [EMAIL] now"] * 100_000)
+
+
 def test_odd_rows(spark):
     rows = odd_documents(spark)
     assert personal_data.personal_data_report(rows).count() == rows.count()
