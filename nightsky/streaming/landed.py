@@ -15,7 +15,7 @@ Every micro-batch writes idempotently, which turns Spark's at-least-once
 * keyed current tables are merged with "newest wins", which gives the same
   table when a batch is merged twice.
 
-No state is kept in the streaming state store: late lines may replace issues
+These jobs keep no state in the streaming state store: late lines may replace issues
 of any age, so no watermark could ever expire state there.  The current
 tables, partitioned by date, are the state, and a batch rewrites only the
 dates it touches.
@@ -49,7 +49,7 @@ def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return reader.parquet(landing_dir)
 
 
-def _run(stream: DataFrame, handle, checkpoint_dir: str) -> None:
+def run_new(stream: DataFrame, handle, checkpoint_dir: str) -> None:
     """Process every landed file not yet processed, then stop."""
     query = (
         stream.writeStream.foreachBatch(handle)
@@ -60,7 +60,7 @@ def _run(stream: DataFrame, handle, checkpoint_dir: str) -> None:
     query.awaitTermination()
 
 
-def _write_batch(df: DataFrame, dest: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, dest: str, batch_id: int) -> None:
     """Replace this batch's partition of ``dest``; other batches' rows stay."""
     publish.next_load(df.sparkSession, dest)  # fails where a table of another layout would lose its rows
     (
@@ -90,9 +90,9 @@ def load_batch(batch: DataFrame, batch_id: int, raw_dir: str) -> tuple[DataFrame
     classified = landing.classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         forecast, positions = landing.forecast_rows(classified), landing.position_rows(classified)
-        _write_batch(forecast, paths["forecast"], batch_id)
-        _write_batch(positions, paths["celestial_bodies"], batch_id)
-        _write_batch(landing.quarantine_rows(classified), paths["quarantine"], batch_id)
+        write_batch(forecast, paths["forecast"], batch_id)
+        write_batch(positions, paths["celestial_bodies"], batch_id)
+        write_batch(landing.quarantine_rows(classified), paths["quarantine"], batch_id)
     finally:
         classified.unpersist()
     return _batch_rows(paths["forecast"], batch_id, forecast), _batch_rows(paths["celestial_bodies"], batch_id, positions)
@@ -139,7 +139,7 @@ def stream_landed_to_raw(
     spark: SparkSession, landing_dir: str, raw_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Load every newly landed line exactly once into its raw table; report rows per feed."""
-    _run(
+    run_new(
         landed_stream(spark, landing_dir, max_files_per_trigger),
         lambda batch, batch_id: load_batch(batch, batch_id, raw_dir),
         checkpoint_dir,
@@ -163,7 +163,7 @@ def stream_latest_forecasts(
         rows = landing.forecast_rows(landing.classify(batch.where(F.col("feed") == "forecast")))
         publish.upsert_current_forecasts(batch.sparkSession, table_dir, rows, settings)
 
-    _run(landed_stream(spark, landing_dir, max_files_per_trigger), merge, checkpoint_dir)
+    run_new(landed_stream(spark, landing_dir, max_files_per_trigger), merge, checkpoint_dir)
     table = versions.read_stored(spark, table_dir)
     if table is None:
         return spark.createDataFrame([], CURRENT_FORECAST_SCHEMA)
@@ -240,7 +240,7 @@ def stream_high_score_alerts(
         existing = versions.read_stored(session, windows_dir)
         publish.publish_table(rebuilt, windows_dir, partition_by="observation_date", only_touched=existing is not None)
 
-    _run(landed_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir)
+    run_new(landed_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir)
     current = versions.read_stored(spark, windows_dir)
     if current is None:
         return spark.createDataFrame([], schemas.MART_SCHEMA).withColumn("alerted_at", F.lit(None).cast("timestamp"))
