@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightsky.config import DEFAULTS
 from nightsky.operators import feeds, mart, quality, reports, sky, staging, tracks
-from nightsky.plans import profiles, publish, workspace
+from nightsky.plans import archive, profiles, publish, workspace
 from nightsky.sources import landing
 from nightsky.sources.raw import RawTables
 
@@ -411,6 +411,12 @@ def publish_dashboard(spark: SparkSession, tables_dir: str, k: int = 3) -> DataF
     return publish.publish_dashboard(spark, tables_dir, workspace.run_dir(spark, "dashboard"), k)
 
 
+def archive_superseded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split the raw tables into rows that still count and an archive of replaced ones; report both per fetching date."""
+    raw = _raw(spark, tables_dir)
+    return archive.archive_superseded(spark, raw.forecast(), raw.celestial_bodies(), workspace.run_dir(spark, "archive"))
+
+
 def full_refresh_run(
     spark: SparkSession, tables_dir: str, extract: bool = True, transform: bool = True, tests: bool = True,
     published_dir: str | None = None,

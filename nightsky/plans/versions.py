@@ -50,13 +50,13 @@ def _enter(spark: SparkSession, dest: str, version: int, folder: str) -> None:
     row.coalesce(1).write.mode("append").parquet(f"{dest}/log")
 
 
-def publish_version(df: DataFrame, dest: str) -> DataFrame:
+def publish_version(df: DataFrame, dest: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as a new version of the table at ``dest``, make it the current one, and return it as stored."""
     spark = df.sparkSession
     last = _last(spark, dest, "version")
     version = last["version"] + 1 if last else 1
     folder = f"versions/{version}-{uuid.uuid4().hex}"
-    df.write.parquet(f"{dest}/{folder}")
+    df.write.partitionBy(*[partition_by] if partition_by else []).parquet(f"{dest}/{folder}")
     _enter(spark, dest, version, folder)
     return spark.read.schema(df.schema).parquet(f"{dest}/{folder}")
 
