@@ -7,6 +7,8 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from nightsky import schemas
+from nightsky.config import DEFAULTS
+from nightsky.operators import feeds
 from nightsky.plans import jobs
 from tests.builders import LOADED, cell, forecast_df, forecast_row, position_row, positions_df
 
@@ -73,3 +75,30 @@ def test_rows(spark, tables, job, columns, rows):
 
 def test_published_order(spark, tables):
     assert [r["planet_id"] for r in jobs.ordered_windows(spark, tables).collect()][:2] == ["mars", "moon"]
+
+
+def test_score_quantiles(spark, tables):
+    assert [tuple(r)[1:] for r in jobs.score_quantiles_by_site(spark, tables).collect()] == [(4, 0.0, 77.0)]
+
+
+def test_scores_under_other_weights(spark, tables):
+    altitude_only = DEFAULTS.with_overrides(w_altitude=1.0, w_visibility=0.0, w_cloud=0.0, min_altitude=0.0)
+    found = {r["planet_id"]: r for r in jobs.rescore_with_weights(spark, tables, altitude_only).collect()}
+    assert {body: round(r["score"], 2) for body, r in found.items()} == {"mars": 50.0, "moon": 22.22, "venus": 5.56, "sun": 0.0}
+    assert found["mars"]["category"] == "Pobre" and found["mars"]["visibility_category"] == "Excelente"
+
+
+def test_refetched_positions(spark):
+    later = LOADED + timedelta(days=1)
+    rows = [
+        position_row("mars", [cell(WHEN, 40.0, 100.0)]), position_row("mars", [cell(WHEN, 42.5, 99.0, "Taurus")], extracted_at=later),
+        position_row("venus", [cell(WHEN, 40.0)]), position_row("venus", [cell(WHEN, 41.0)]), position_row(None, [cell(WHEN, 1.0)]),
+    ]
+    found = feeds.position_refetch_changes(positions_df(spark, rows)).drop("location_name").collect()
+    assert [tuple(r) for r in found] == [("mars", LOCAL, 2, 2.5, 1.0, True)]
+
+
+def test_reissued_forecasts(spark):
+    rows = [forecast_row("2024-01-16 00:00:00", cloud=10), forecast_row("2024-01-16 00:00:00", cloud=70, extracted_at=LOADED + timedelta(days=1))]
+    (found,) = feeds.forecast_revisions(forecast_df(spark, rows)).collect()
+    assert (found["forecast_timestamp"], found["issues"]) == (BUCKET, 2)
