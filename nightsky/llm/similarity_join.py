@@ -4,9 +4,10 @@ The join is size-aware.  Two sets with a Jaccard similarity of at least t differ
 must share a large part of themselves unchanged:
 
 * Small sets enumerate their subsets of fixed sizes.  Two similar small sets have a common subset.
-* Large sets are cut into blocks by shingle hash, with more blocks than shingles can differ, so at least one
-  block is the same in both.  An inverted list per block content holds the sets that have it, and the join
-  scans only lists with several sets.
+* Large sets are cut into blocks by shingle hash.  A set that fills more blocks than shingles can differ has at
+  least one filled block in common with each similar set.  Sets that fill fewer are also cut into smaller blocks.
+  An inverted list per block content holds the sets that have it, and the join scans only lists with several
+  sets.  Empty blocks have no list, since unrelated sets share them.
 
 ``small_set_limit`` puts the boundary where enumerating subsets stops being cheaper than scanning lists.
 A block holds several shingles, so a passage that many texts share rarely fills one, and lists stay short.
@@ -44,6 +45,10 @@ TASK_ROWS = 50_000
 BROADCAST_SIGNATURES = 4_000_000
 #: Cost of scanning one inverted-list entry, in subset signatures written.
 SCAN_COST = 4
+#: How often the blocks of a size class are halved for sets that fill too few of them.
+HALVINGS = 3
+#: Signatures are stored and shuffled by the billion, so they are kept short.  Two that meet by chance cost one comparison.
+SIGNATURE_BITS = 44
 _CLASS_GROWTH = 1.5
 
 
@@ -53,9 +58,9 @@ def most_different(size_a, size_b, percent: int):
 
 
 def list_blocks(largest: int, percent: int) -> tuple[int, int]:
-    """Blocks for sets of up to ``largest`` shingles, and how many of those may be empty."""
+    """Blocks for sets of up to ``largest`` shingles, and how many of those may be empty before smaller ones are needed."""
     differing = most_different(largest, largest, percent)
-    spare = 2 + differing // 16
+    spare = 3 + differing // 6
     return differing + 1 + spare, spare
 
 
@@ -88,10 +93,11 @@ def list_classes(size: int, percent: int) -> tuple[tuple[int, int, int], ...]:
 
 
 @cache
-def _blocks(number: int, blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the blocks of a size class meet, and a code for each block."""
+def _blocks(number: int, blocks: int, halved: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the blocks of a size class meet once they are halved ``halved`` times, and a code for each block."""
+    blocks <<= halved
     edges = np.array([(i << 64) // blocks for i in range(1, blocks)], dtype=np.uint64)
-    return edges, wordhash.mix(np.arange(blocks, dtype=np.uint64) + np.uint64((number + 1) << 32))
+    return edges, wordhash.mix(np.arange(blocks, dtype=np.uint64) + np.uint64((number + 1 << 32) + (halved << 28)))
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -107,13 +113,17 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(values, out=sums[1:])
     for number, blocks, spare in list_classes(size, percent):
-        edges, codes = _blocks(number, blocks)
-        cuts = np.zeros(blocks + 1, dtype=np.int64)
-        cuts[1:-1], cuts[-1] = np.searchsorted(shingles, edges), size
-        filled = cuts[1:] > cuts[:-1]
-        content = sums[cuts[1:]] - sums[cuts[:-1]] + codes
-        found.append(content[filled] if blocks - np.count_nonzero(filled) <= spare else content)
-    return wordhash.mix(np.concatenate(found))
+        for halved in range(HALVINGS + 1):
+            edges, codes = _blocks(number, blocks, halved)
+            cuts = np.zeros(len(codes) + 1, dtype=np.int64)
+            cuts[1:-1], cuts[-1] = np.searchsorted(shingles, edges), size
+            filled = cuts[1:] > cuts[:-1]
+            found.append((sums[cuts[1:]] - sums[cuts[:-1]] + codes)[filled])
+            if np.count_nonzero(filled) >= blocks - spare:
+                break
+        else:  # similar sets have at least a shingle in common
+            found.append(values + np.uint64(number + 1))
+    return wordhash.mix(np.concatenate(found)) >> np.uint64(64 - SIGNATURE_BITS)
 
 
 def sketch(shingles: np.ndarray) -> bytes:
@@ -267,7 +277,7 @@ def compare_blocks(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
 def _open_pairs(shared: DataFrame, nodes: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes that share a signature, are in different classes, and may be similar by their sketches."""
     label = classes.select(F.col("node").alias("_node"), F.col("component").alias("_class"))
-    rows = shared.join(label, "_node", "left").withColumn("_class", F.coalesce("_class", "_node"))
+    rows = shared.select("_signature", "_node").join(label, "_node", "left").withColumn("_class", F.coalesce("_class", "_node"))
     mixed = rows.groupBy("_signature").agg(F.min("_class").alias("_first"), F.max("_class").alias("_last"), F.count("*").alias("_members"))
     mixed = mixed.where("_first < _last").select("_signature", F.ceil(F.col("_members") / BLOCK_ROWS).alias("_blocks"))
     rows = checkpointed(rows.join(mixed, "_signature").withColumn("_block", F.pmod(F.xxhash64("_node"), "_blocks")))
@@ -281,17 +291,31 @@ def _open_pairs(shared: DataFrame, nodes: DataFrame, classes: DataFrame, percent
     return rows.groupBy("_task").applyInPandas(lambda x: compare_blocks(x, percent), "a long, b long").distinct()
 
 
+def _different_lists(shared: DataFrame) -> DataFrame:
+    """The entries ``(_signature, _node)`` of one of the lists with the same members; ``_times`` says how many there are.
+
+    Texts with a passage in common share a list for each block of it.  A second list of the same texts adds no pair.
+    """
+    members = shared.groupBy("_signature").agg(
+        F.count("*").alias("_members"), F.bit_xor("_node").alias("_nodes"), F.bit_xor(F.xxhash64("_node")).alias("_hashes")
+    )
+    lists = members.groupBy("_members", "_nodes", "_hashes").agg(F.min("_signature").alias("_signature"), F.count("*").alias("_times"))
+    lists = checkpointed(lists.select("_signature", "_times"))
+    return shared.join(broadcast_if_small(lists, BROADCAST_SIGNATURES // 2), "_signature")
+
+
 def _classes(documents: DataFrame, id_column: str, text: str, shingle_words: int, percent: int) -> DataFrame:
     """Per row: its id, ``_text_key``, ``n_shingles`` and ``_class``, which is null for texts without shingles."""
     signed = signed_sets(documents, text, [id_column], shingle_words, percent)
     signed = checkpointed(signed.withColumn("_row", F.monotonically_increasing_id()))
     copies = checkpointed(signed.where("_node is not null").groupBy("_node").agg(F.min("_row").alias("_first"), F.count("*").alias("_rows")).where("_rows > 1"))
     single = signed.where("_node is not null").join(broadcast_if_small(copies), "_node", "left").where("_first is null or _first = _row")
-    entries = single.select("_node", F.explode("_signatures").alias("_signature"))
+    entries = single.select("_node", F.explode(F.array_distinct("_signatures")).alias("_signature"))
     lists = checkpointed(entries.groupBy("_signature").agg(F.count("*").alias("_nodes")).where("_nodes > 1").select("_signature"))
     shared = checkpointed(entries.join(broadcast_if_small(lists, BROADCAST_SIGNATURES), "_signature"))
+    shared = checkpointed(_different_lists(shared))
 
-    weight = checkpointed(shared.groupBy("_node").agg(F.count("*").alias("_lists")))
+    weight = checkpointed(shared.groupBy("_node").agg(F.sum("_times").alias("_lists")))
     hubs = shared.join(weight, "_node").groupBy("_signature").agg(F.max(F.struct("_lists", "_node")).alias("_hub"))
     stars = shared.join(hubs, "_signature").where("_node != _hub._node").select(F.col("_hub._node").alias("a"), F.col("_node").alias("b"))
     nodes = signed.select("_node", "_text_key", "_size", "_sketch").join(broadcast_if_small(weight.select("_node")), "_node")
