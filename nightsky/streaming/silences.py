@@ -1,29 +1,27 @@
 """Alerts for sites whose feed stops delivering.
 
-The stream's state holds each site's last report with a timer, which goes off once any line has landed more than
-``max_silence`` later.  The timer raises the alert; the site's next report closes it.  What a micro-batch raises or
-closes is written under its batch id, so a batch that runs again after a failure replaces its own rows.
+Each micro-batch continues from the last report of every site, which the micro-batch before it stored beside the
+stream's checkpoint.  An alert is raised once any line has landed more than ``max_silence`` after that report; the
+site's next report closes it.  What a micro-batch raises or closes is written under its batch id, so a batch that
+runs again after a failure replaces its own rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from datetime import timedelta
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from nightsky.config import DEFAULTS, Settings
 from nightsky.functions import labels
-from nightsky.plans import versions
+from nightsky.plans import publish, versions
 from nightsky.sources import landing
 from nightsky.sources.raw import BATCH_COLUMN
 from nightsky.streaming import landed
 
-REPORTS_SCHEMA = "feed string, location_name string, landed_at timestamp"
+LAST_REPORTS_SCHEMA = "feed string, location_name string, reported bigint, alerted boolean"
 CHANGES_SCHEMA = "feed string, location_name string, last_report bigint, resumed bigint"
 
 
@@ -33,34 +31,22 @@ def site_reports(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return landing.classify(lines).where("landed_at is not null").select("feed", site.alias("location_name"), "landed_at")
 
 
-def _each_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop repeated reports before they are shuffled: one landing file has many lines of one site and instant."""
-    for batch in batches:
-        names = batch.schema.names
-        yield from pa.Table.from_batches([batch]).group_by(names).aggregate([]).select(names).to_batches()
+def follow_reports(reports: DataFrame, before: DataFrame, max_silence: timedelta) -> tuple[DataFrame, DataFrame]:
+    """The alerts that ``reports`` raise or close after the last reports ``before``, and each site's last report since.
 
-
-def _follow(silence: timedelta) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """The state function of one site's feed.  Its state is the last report, in microseconds."""
-    longest = silence // timedelta(microseconds=1)
-
-    def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if key[1] is None:  # such lines only move the stream's clock
-            return
-        last = state.get[0] if state.exists else None
-        if state.hasTimedOut:
-            changes = [(*key, last, None)]
-        else:
-            reports = sorted(set().union(*(frame["reported"] for frame in frames), [] if last is None else [last]))
-            changes = [(*key, a, b) for a, b in zip(reports, reports[1:]) if b - a > longest]
-            last = int(reports[-1])
-            # The clock runs one millisecond behind the newest line, and a timer goes off when the clock has passed it.
-            state.setTimeoutTimestamp((last + longest) // 1000 - 1)
-        state.update((last,))
-        if changes:
-            yield pd.DataFrame(changes, columns=["feed", "location_name", "last_report", "resumed"], dtype=object)
-
-    return follow
+    Instants are in microseconds.  Reports without a site only tell how far the feeds have come.
+    """
+    longest = F.lit(max_silence // timedelta(microseconds=1))
+    clock = F.lit(reports.agg(F.max("reported")).first()[0]).cast("long")
+    known = before.unionByName(reports.where("location_name is not null").withColumn("alerted", F.lit(False)))
+    # A replayed line can repeat the last report; the one that has raised its alert then counts.
+    known = known.groupBy("feed", "location_name", "reported").agg(F.max("alerted").alias("alerted"))
+    by_time = Window.partitionBy("feed", "location_name").orderBy("reported")
+    spans = known.withColumn("resumed", F.lead("reported").over(by_time))
+    silent = F.coalesce("resumed", clock) - F.col("reported") > longest
+    changes = spans.where(silent & (F.col("resumed").isNotNull() | ~F.col("alerted")))
+    last = spans.where("resumed is null").withColumn("alerted", F.col("alerted") | F.coalesce(silent, F.lit(False)))
+    return changes.select("feed", "location_name", F.col("reported").alias("last_report"), "resumed"), last.drop("resumed")
 
 
 def stream_silent_sites(
@@ -71,15 +57,30 @@ def stream_silent_sites(
 
     A feed is silent when lines have landed more than ``max_silence`` after its site's last report, whichever site or
     feed they belong to and whether or not they can be loaded.  Lines must be delivered in order of ``landed_at``, in
-    any order within one delivery.  While a site is silent, instants are compared in whole milliseconds.
+    any order within one delivery.
     """
-    reports = site_reports(landed.landed_stream(spark, landing_dir), settings).mapInArrow(_each_once, REPORTS_SCHEMA)
-    # One millisecond, so that a later delivery may begin at the very instant at which the last one ended.
-    timed = reports.withColumn("reported", F.unix_micros("landed_at")).withWatermark("landed_at", "1 millisecond")
-    changes = timed.groupBy("feed", "location_name").applyInPandasWithState(
-        _follow(max_silence), CHANGES_SCHEMA, "last_report bigint", "append", GroupStateTimeout.EventTimeTimeout
-    )
-    landed.run_new(changes, lambda batch, batch_id: landed.write_batch(batch, alerts_dir, batch_id), checkpoint_dir)
+
+    def last_reports(batch_id: int) -> str:
+        # Two places in turn: a batch that runs again still finds what the one before it stored.
+        return f"{checkpoint_dir}/last_reports/{batch_id % 2}"
+
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if batch_id:
+            before = session.read.schema(LAST_REPORTS_SCHEMA).parquet(last_reports(batch_id - 1))
+        else:
+            before = session.createDataFrame([], LAST_REPORTS_SCHEMA)
+        # One landing file has many lines of one site and instant.
+        reports = site_reports(batch, settings).select("feed", "location_name", F.unix_micros("landed_at").alias("reported"))
+        reports = reports.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            changes, last = follow_reports(reports, before, max_silence)
+            landed.write_batch(changes, alerts_dir, batch_id)
+            publish.publish_table(last, last_reports(batch_id))
+        finally:
+            reports.unpersist()
+
+    landed.run_new(landed.landed_stream(spark, landing_dir), follow, checkpoint_dir)
     return silences(spark, alerts_dir, max_silence)
 
 
