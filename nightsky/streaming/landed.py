@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from nightsky import schemas
 from nightsky.config import DEFAULTS, FEEDS, Settings
 from nightsky.operators import mart, staging
-from nightsky.plans import publish, versions
+from nightsky.plans import newest, publish, versions
 from nightsky.sources import landing
 from nightsky.sources.raw import BATCH_COLUMN, scan_celestial, scan_forecast, table_path
 
@@ -174,10 +174,15 @@ def refresh_new_arrivals(
     spark: SparkSession, landing_dir: str, raw_dir: str, checkpoint_dir: str, published_dir: str,
     max_files_per_trigger: int | None = None, settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Append new landed lines once, then publish the table from the newest row per key."""
+    """Append new landed lines once, then publish the table from the newest row per key.
+
+    The newest rows are kept in ``published_dir`` too, so raw rows are parsed in the first run after they arrive only.
+    """
     stream_landed_to_raw(spark, landing_dir, raw_dir, checkpoint_dir, max_files_per_trigger)
     forecast, positions = read_raw(spark, raw_dir)
-    windows = mart.order_windows(mart.observation_windows_latest(forecast, positions, settings))
+    weather = newest.newest_forecasts(forecast, f"{published_dir}/newest_forecasts", settings)
+    current = newest.newest_positions(positions, f"{published_dir}/newest_positions", settings)
+    windows = mart.order_windows(mart.windows_from_current(weather, current, settings))
     return versions.publish_version(windows, published_dir)
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightsky import schemas
+from nightsky.config import DEFAULTS
 from nightsky.operators import mart
 from nightsky.plans import publish
 from nightsky.sources import landing
@@ -84,6 +85,39 @@ def test_streaming_current_forecast_keeps_the_newest_issue(spark, tmp_path):
     assert row["extracted_at"].minute == 6
 
 
+def test_a_refresh_stages_only_raw_rows_it_has_not_seen(spark, tmp_path, monkeypatch):
+    staged, stage = [], mart.staged_position_fetches
+
+    def counted(raw, *args):
+        staged.append(raw.count())
+        return stage(raw, *args)
+
+    def refresh(settings=DEFAULTS):
+        paths = [str(tmp_path / name) for name in ("landing", "raw", "checkpoint", "published")]
+        with monkeypatch.context() as patched:
+            patched.setattr(mart, "staged_position_fetches", counted)
+            got = landed.refresh_new_arrivals(spark, *paths, settings=settings)
+        want = mart.observation_windows_latest(*landed.read_raw(spark, paths[1]), settings)
+        assert Counter(got.collect()) == Counter(want.collect())
+        return got.count()
+
+    lines = landed_lines()
+    _land(spark, str(tmp_path / "landing"), lines[:4])
+    assert refresh() == 3
+    venus = _position_line("venus", [cell("2024-01-16T01:00:00Z", 30.0)])
+    _land(spark, str(tmp_path / "landing"), [*lines[4:], (99, "celestial_bodies", "landing/y.jsonl", 1, lines[-1][4], venus)])
+    assert refresh() == refresh() == 4
+    assert staged == [3, 1]
+
+    # Raw rows that are taken back leave the published table, and other settings apply to all rows.
+    positions = landed.raw_paths(str(tmp_path / "raw"))["celestial_bodies"]
+    kept = landed.read_raw(spark, str(tmp_path / "raw"))[1].where("planet_id != 'mars'").localCheckpoint()
+    publish.start_raw_table(kept, positions)
+    assert refresh() == 3
+    assert refresh(DEFAULTS.with_overrides(earth="venus")) == 2
+    assert staged == [3, 1, 3, 3]
+
+
 def test_alerts_follow_the_newest_issue(spark, tmp_path):
     rows = landed_lines()
     landing_dir, work, ck = str(tmp_path / "landing"), str(tmp_path / "state"), str(tmp_path / "ck")
