@@ -82,3 +82,33 @@ def test_landed_lines_are_classified(spark):
     assert [r["landing_id"] for r in forecast] == [0]
     assert forecast[0]["main"] == '{"temp":1}' and forecast[0]["clouds"] is None
     assert [r["landing_id"] for r in landing.ingest_positions(landed).collect()] == [1]
+
+
+def _landed(spark, lines):
+    """Landed lines from (landing_id, feed, minute of landing, record)."""
+    t = dt.datetime(2024, 1, 16, tzinfo=dt.timezone.utc)
+    rows = [(i, feed, f"file{i}", 1, t + dt.timedelta(minutes=m), record) for i, feed, m, record in lines]
+    return spark.createDataFrame(rows, schemas.LANDED_RECORDS)
+
+
+def test_replays_name_the_first_landing(spark):
+    # Made-up landed lines: repeated good ones, and unreadable, empty and missing ones that repeat too.
+    good, spaced = '{"ubicacion": "x"}', '{"ubicacion":  "x"}'
+    landed = _landed(spark, [
+        (1, "forecast", 5, good), (2, "forecast", 1, good), (3, "forecast", 1, good), (4, "forecast", 9, spaced),
+        (5, "celestial_bodies", 0, good), (6, "other", 0, good), (7, "other", 1, good),
+        (8, "forecast", 0, "{broken"), (9, "forecast", 1, "{broken"), (10, "forecast", 0, " "), (11, "forecast", 1, " "),
+        (12, "forecast", 0, None), (13, "forecast", 1, None), (14, None, 0, good), (15, None, 1, good),
+        (5, "celestial_bodies", 0, good), (16, "celestial_bodies", 2, good), (16, "celestial_bodies", 2, good),
+    ])
+    found = sorted(tuple(r) for r in landing.landing_replays(landed).collect())
+    assert found == [
+        (1, "forecast", "file1", 2, "file2"), (3, "forecast", "file3", 2, "file2"),
+        (16, "celestial_bodies", "file16", 5, "file5"), (16, "celestial_bodies", "file16", 5, "file5"),
+    ]
+
+
+def test_replays_parse_lines_on_one_side_of_the_join(spark, capsys):
+    landing.landing_replays(_landed(spark, [(1, "forecast", 0, "{}")])).explain("formatted")
+    parsing = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Condition") and "parseJson" in line]
+    assert len(parsing) == 1
