@@ -98,6 +98,26 @@ def test_refetched_positions(spark):
     assert [tuple(r) for r in found] == [("mars", LOCAL, 2, 2.5, 1.0, True)]
 
 
+def test_refetched_positions_with_missing_values(spark):
+    fetched = [LOADED + timedelta(days=n) for n in range(3)]
+    cells = {
+        "mars": [cell(WHEN, 40.0, None, None), cell(WHEN, None, None, "Orion"), cell(WHEN, 41.0, None, "orion")],
+        "venus": [cell(WHEN, None, 10.0, None), cell(WHEN, None, 10.0, None), cell(WHEN, None, 10.0, None)],
+        "sun": [cell(WHEN, 1.0, 1.0, "Leo"), cell(WHEN, 1.0, 1.0, None), cell(WHEN, 1.0, 1.0, "Virgo")],
+    }
+    rows = [position_row(body, [c], extracted_at=at) for body, found in cells.items() for c, at in zip(found, fetched)]
+    rows += rows + [position_row("moon", [cell(WHEN, 1.0), cell(WHEN, 2.0, 1.0, "Leo")]), position_row("moon", [])]
+    found = feeds.position_refetch_changes(positions_df(spark, rows)).drop("location_name", "observation_timestamp")
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == {
+        "mars": (3, 1.0, None, False), "venus": (3, None, 0.0, False), "sun": (3, 0.0, 0.0, True),
+    }
+
+
+def test_refetched_positions_are_not_multiplied(spark, capsys):
+    feeds.position_refetch_changes(positions_df(spark, [position_row("mars", [cell(WHEN, 40.0)])])).explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
 def test_reissued_forecasts(spark):
     rows = [forecast_row("2024-01-16 00:00:00", cloud=10), forecast_row("2024-01-16 00:00:00", cloud=70, extracted_at=LOADED + timedelta(days=1))]
     (found,) = feeds.forecast_revisions(forecast_df(spark, rows)).collect()
