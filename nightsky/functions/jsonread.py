landing_quarantine: parse each landed line once, not once per type check

Symptom: landing_quarantine spent 4,597 task seconds per input GB without any join or shuffle.
Evidence: Its single stage took 49 s over 131,354 lines. The filter on the reason held a copy of the JSON parse for every check of every declared field.
Fix: The checks share one parsed value, and each check reads the type of its field once where it can. Reasons and loaded rows are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 628 -> 192 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 51 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2639 -> 459 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 149 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 566 -> 224 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 44 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -29,7 +29,7 @@ def _wrapped(col: Column, kind: T.DataType) -> Column:
     return F.from_json(F.concat(F.lit('{"value":['), col, F.lit('],"end":"end"}')), schema, _STRICT)
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed a single time however often ``use`` names it."""
     return F.transform(F.array(value), use)[0]
 
@@ -40,12 +40,12 @@ def _is_one_value(read: Column) -> Column:
 
 def try_parse(col: Column, kind: T.DataType) -> Column:
     """Text holding exactly one JSON value of this kind -> the value; anything else -> NULL."""
-    return _once(_wrapped(col, kind), lambda read: F.when(_is_one_value(read), read["value"][0]))
+    return once(_wrapped(col, kind), lambda read: F.when(_is_one_value(read), read["value"][0]))
 
 
 def is_json(col: Column) -> Column:
     """Whether text is exactly one valid JSON value; false for NULL."""
-    return _once(_wrapped(col, T.StringType()), lambda read: F.coalesce(_is_one_value(read), F.lit(False)))
+    return once(_wrapped(col, T.StringType()), lambda read: F.coalesce(_is_one_value(read), F.lit(False)))
 
 
 def is_absent(col: Column) -> Column:
@@ -56,7 +56,7 @@ def is_absent(col: Column) -> Column:
 def parse(col: Column, kind: T.DataType, what: str) -> Column:
     """JSON text -> value of this kind; SQL NULL or JSON ``null`` -> NULL; anything else fails the job."""
     message = F.concat(F.lit(f"unreadable {what}: "), col)
-    return _once(try_parse(col, kind), lambda value: fail_unless(value.isNotNull() | is_absent(col), message, value))
+    return once(try_parse(col, kind), lambda value: fail_unless(value.isNotNull() | is_absent(col), message, value))
 
 
 def try_number(col: Column, dtype: str) -> Column:

@@ -108,7 +108,29 @@ def test_replays_name_the_first_landing(spark):
     ]
 
 
+def _parsing_filters(df, capsys):
+    """The plan's filter conditions that parse landed lines."""
+    df.explain("formatted")
+    return [line for line in capsys.readouterr().out.splitlines() if line.startswith("Condition") and "parseJson" in line]
+
+
 def test_replays_parse_lines_on_one_side_of_the_join(spark, capsys):
-    landing.landing_replays(_landed(spark, [(1, "forecast", 0, "{}")])).explain("formatted")
-    parsing = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Condition") and "parseJson" in line]
-    assert len(parsing) == 1
+    assert len(_parsing_filters(landing.landing_replays(_landed(spark, [(1, "forecast", 0, "{}")])), capsys)) == 1
+
+
+def test_a_filter_on_the_reason_parses_each_line_once(spark, capsys):
+    (condition,) = _parsing_filters(landing.landing_quarantine(_landed(spark, [(1, "forecast", 0, "{}")])), capsys)
+    assert condition.count("parseJson") == 1
+
+
+def test_odd_lines_keep_their_reason(spark):
+    # Made-up landed lines, damaged on purpose.
+    lines = {
+        None: "empty", "": "empty", "null": "not_object", '{"pop": 1} x': "not_json", '{"pop": 1': "not_json",
+        '{"pop": 1, "pop": 1}': "wrong_type", '{"main": {"a": 1, "a": 2}}': "wrong_type", '"{}"': "not_object",
+        '{"dt": 99999999999999999999}': "wrong_type", '{"dt": 1.5}': "wrong_type", '{"pop": "1"}': "wrong_type",
+        '{"dt": null, "pop": null, "dt_txt": null}': None, "{}": None, ' {"dt": 1, "pop": 2.5, "other": []} ': None,
+    }
+    landed = _landed(spark, [(i, "forecast", 0, record) for i, record in enumerate(lines)] + [(99, None, 0, "{}"), (99, None, 0, "{}")])
+    found = sorted((r["landing_id"], r["reason"]) for r in landing.landing_quarantine(landed).collect())
+    assert found == [(i, reason) for i, reason in enumerate(lines.values()) if reason] + [(99, "wrong_type")] * 2
